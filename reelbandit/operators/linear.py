@@ -150,14 +150,14 @@ def monthly_per_action_stats(decisions: DataFrame, d: int = 6, n_actions: int =
     """
     from reelbandit.operators.ordinal import global_ordinal
 
-    dec = decisions.withColumn("_month", month_start(F.col("logged_ts")))
-    months = global_ordinal(dec.select("_month").distinct(), ["_month"], out="month_index")
-    stats = per_action_stats(dec, d, n_actions, extra_group=["_month"])
-    grid = months.select("_month", F.col("month_index").cast("int").alias("month_index"),
+    dec = decisions.withColumn("month", month_start(F.col("logged_ts")))
+    months = global_ordinal(dec.select("month").distinct(), ["month"], out="month_index")
+    stats = per_action_stats(dec, d, n_actions, extra_group=["month"])
+    grid = months.select("month", F.col("month_index").cast("int").alias("month_index"),
                          F.explode(F.sequence(F.lit(0), F.lit(n_actions - 1))).alias("action"))
-    joined = grid.join(stats, ["_month", "action"], "left")
+    joined = grid.join(stats, ["month", "action"], "left")
     empty = _empty_stats(d)
-    return joined.select("action", "month_index", F.col("_month").alias("month"),
+    return joined.select("action", "month_index", "month",
                          *[F.coalesce(F.col(c), e).alias(c) for c, e in empty.items()])
 
 

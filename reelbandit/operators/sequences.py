@@ -70,7 +70,7 @@ def discounted_returns(seqs: DataFrame, gamma: float = 0.9) -> DataFrame:
 def last_valid_state(seqs: DataFrame, steps: int = 10) -> DataFrame:
     """The first step of type LAST (2), else the final step, with its observation."""
     first_last = F.array_position(F.col("step_type"), F.lit(2))
-    t = F.when(first_last > 0, first_last - 1).otherwise(F.lit(steps - 1))
+    t = F.when(first_last > 0, first_last - 1).otherwise(F.lit(steps - 1)).cast("int")
     return seqs.select("user_id", "position", t.cast("int").alias("t"),
                        F.try_element_at(F.col("observation"), t + 1).cast("long").alias("observation"))
 

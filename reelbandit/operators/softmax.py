@@ -35,17 +35,24 @@ def movie_vectors(tag_relevance: DataFrame, dims: int = N_TAG_DIMS) -> DataFrame
                                             for t in range(1, dims + 1)]).alias("v"))
 
 
-def timeline_states(ratings: DataFrame, vectors: DataFrame, history: int = 10, dims: int = N_TAG_DIMS) -> DataFrame:
-    """Steps ``t >= 2`` of timelines of vector-bearing movies, with ``s`` the mean of the previous vectors."""
+def timeline_states(ratings: DataFrame, movies: DataFrame, vectors: DataFrame, history: int = 10,
+                    dims: int = N_TAG_DIMS) -> DataFrame:
+    """Steps ``t >= 2`` of the viewers' timelines, with ``s`` the mean vector of the previous rows.
+
+    Timelines hold the rated rows of catalogued movies.  Previous rows whose
+    movie has no vector do not count in the mean; with none left ``s`` is 0.
+    """
     from reelbandit.operators.joins import checked_broadcast
 
     rated = ratings.where(F.col("rating").isNotNull()).select("user_id", "movie_id", "rating", "ts") \
-        .join(checked_broadcast(vectors), "movie_id", "inner")
-    rows = number_timelines(rated, "user_id", TIMELINE_ORDER, out="step")
+        .join(checked_broadcast(movies.select("movie_id").distinct()), "movie_id", "left_semi")
+    rows = number_timelines(rated, "user_id", TIMELINE_ORDER, out="step") \
+        .join(checked_broadcast(vectors), "movie_id", "left")
     hist = with_lookback(rows, "user_id", "step", history, {"v": "v"})
     prev = F.col("prev_v")
     mean = F.transform(F.sequence(F.lit(0), F.lit(dims - 1)),
-                       lambda i: F.aggregate(prev, F.lit(0.0), lambda acc, v: acc + v[i]) / F.size(prev))
+                       lambda i: F.coalesce(F.try_divide(F.aggregate(prev, F.lit(0.0), lambda acc, v: acc + v[i]),
+                                                         F.size(prev)), F.lit(0.0)))
     return hist.where(F.col("step") >= 2).select(
         "user_id", F.col("step").cast("int").alias("step"), F.col("movie_id").alias("observed_action_id"),
         "rating", mean.alias("s"))
@@ -198,7 +205,7 @@ def approximate_scores(states: DataFrame, vectors: DataFrame, catalogue: Catalog
     km = KMeans(k=n_leaves, seed=seed, maxIter=30).fit(feats)
     assigned = km.transform(feats).select("movie_id", F.col("prediction").alias("cell")).toPandas()
     cell_map = dict(zip(assigned["movie_id"].astype(np.int64), assigned["cell"].astype(np.int64)))
-    centroids = np.array([c.toArray() for c in km.clusterCenters()], dtype=np.float64)
+    centroids = np.array([np.asarray(c, dtype=np.float64) for c in km.clusterCenters()], dtype=np.float64)
     if len(catalogue.blocks) != 1:
         raise ValueError("approximate retrieval expects a single catalogue block")
     cell_of = np.array([cell_map[int(m)] for m in catalogue.ids], dtype=np.int64)

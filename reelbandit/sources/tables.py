@@ -99,6 +99,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table from ``data_dir`` with its declared schema."""
+    from reelbandit.session import ship_package
+
+    ship_package(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
@@ -106,6 +109,9 @@ class Tables:
     """Lazy accessor for the raw tables of one data folder: ``Tables(spark, d).ratings``."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
+        from reelbandit.session import ship_package
+
+        ship_package(spark)
         self.spark = spark
         self.data_dir = data_dir
 
