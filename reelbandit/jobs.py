@@ -6,7 +6,7 @@ tables as ``<name>.parquet``, and returns its result as a DataFrame.
 
 from __future__ import annotations
 
-from reelbandit.plans import bandits, preparation, profiling, ranking, retrieval, trajectories
+from reelbandit.plans import bandits, preparation, profiling, ranking, retrieval, streams, trajectories
 
 JOBS = {
     "filter_min_rating": preparation.filter_min_rating,
@@ -111,4 +111,9 @@ JOBS = {
     "retrieve_exact": retrieval.retrieve_exact,
     "retrieve_approx": retrieval.retrieve_approx,
     "sampled_softmax_log_prob": retrieval.sampled_softmax_log_prob,
+    "log_prediction_trajectories": streams.log_prediction_trajectories,
+    "join_delayed_feedback": streams.join_delayed_feedback,
+    "stream_policy_updates": streams.stream_policy_updates,
+    "stream_predictions": streams.stream_predictions,
+    "update_trigger": streams.update_trigger,
 }
