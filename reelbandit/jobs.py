@@ -6,7 +6,7 @@ tables as ``<name>.parquet``, and returns its result as a DataFrame.
 
 from __future__ import annotations
 
-from reelbandit.plans import bandits, preparation, profiling, ranking, retrieval, streams, trajectories
+from reelbandit.plans import bandits, learning, preparation, profiling, ranking, retrieval, streams, trajectories
 
 JOBS = {
     "filter_min_rating": preparation.filter_min_rating,
@@ -116,4 +116,13 @@ JOBS = {
     "stream_policy_updates": streams.stream_policy_updates,
     "stream_predictions": streams.stream_predictions,
     "update_trigger": streams.update_trigger,
+    "fit_reward_model": learning.fit_reward_model,
+    "fit_encoded_linear": learning.fit_encoded_linear,
+    "fit_cascade_model": learning.fit_cascade_model,
+    "fit_behavior_policy": learning.fit_behavior_policy,
+    "train_topk_reinforce": learning.train_topk_reinforce,
+    "policy_losses": learning.policy_losses,
+    "rank_diverse": learning.rank_diverse,
+    "score_towers": learning.score_towers,
+    "train_ranking_bandit": learning.train_ranking_bandit,
 }

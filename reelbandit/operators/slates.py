@@ -256,3 +256,41 @@ def cascade_scores(slates: DataFrame, theta: list[float], a_inv: list[float], al
     scored = movies.select("movie_id", (F.least(F.greatest(sigmoid(mean), F.lit(0.0)), F.lit(1.0))
                                         + F.lit(alpha) * F.sqrt(F.greatest(quad, F.lit(0.0)))).alias("score"))
     return pairs.join(checked_broadcast(scored), "movie_id", "inner").select("request_id", "movie_id", "score")
+
+
+def _cosine(a: Column, b: Column) -> Column:
+    """Cosine similarity of two vectors; 0 when either is missing or zero."""
+    from reelbandit.functions.vectors import dot
+
+    na = F.sqrt(dot(a, a))
+    nb = F.sqrt(dot(b, b))
+    ok = a.isNotNull() & b.isNotNull() & (na > 0) & (nb > 0)
+    return F.when(ok, dot(a, b) / (na * nb)).otherwise(F.lit(0.0))
+
+
+def rank_diverse(slates: DataFrame, vectors: DataFrame, slots: int = 5, mixture: float = 1.0) -> DataFrame:
+    """Slot-by-slot greedy ranking by ``score - mixture * max cosine similarity to the chosen movies``.
+
+    A request's scored movies (its shown slate, a handful of rows) are
+    gathered into one array; the greedy passes run as array expressions on
+    that bounded list, so no request ever waits on another.
+    """
+    ex = slates.select("request_id", F.posexplode(scored_movies(slates)).alias("i", "e")) \
+        .select("request_id", F.col("e.m").alias("movie_id"), F.col("e.s").alias("score"))
+    j = ex.join(vectors.select("movie_id", "v"), "movie_id", "left")
+    cands = j.groupBy("request_id").agg(F.collect_list(F.struct("movie_id", "score", "v")).alias("cands"))
+    empty = F.array().cast("array<struct<movie_id:bigint,score:double,v:array<double>>>")
+
+    def step(acc, _):
+        remaining = F.filter(F.col("cands"), lambda c: ~F.exists(acc, lambda x: x["movie_id"] == c["movie_id"]))
+        keyed = F.transform(remaining, lambda c: F.struct(
+            (-(c["score"] - F.lit(mixture) * F.coalesce(
+                F.array_max(F.transform(acc, lambda x: _cosine(x["v"], c["v"]))), F.lit(0.0)))).alias("k"),
+            c["movie_id"].alias("movie_id"), c["score"].alias("score"), c["v"].alias("v")))
+        best = F.element_at(F.array_sort(keyed), 1)
+        return F.when(F.size(remaining) > 0, F.concat(acc, F.array(F.struct(
+            best["movie_id"].alias("movie_id"), best["score"].alias("score"), best["v"].alias("v"))))).otherwise(acc)
+
+    chosen = F.aggregate(F.sequence(F.lit(1), F.lit(slots)), empty, step)
+    out = cands.select("request_id", F.posexplode(chosen).alias("r", "c"))
+    return out.select("request_id", (F.col("r") + 1).cast("int").alias("rank"), F.col("c.movie_id").alias("movie_id"))

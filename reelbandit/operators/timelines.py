@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelbandit.session import materialize
+
 BLOCK_ROWS = 1_000_000
 
 
@@ -59,7 +61,8 @@ def number_timelines(df: DataFrame, key: str, order: list[str], out: str = "posi
               .sortWithinPartitions(key, *order)
               .withColumn("_pid", F.spark_partition_id()))
     schema = T.StructType(ranged.schema.fields + [T.StructField("_local", T.LongType())])
-    numbered = ranged.mapInPandas(_number_partition(key), schema)
+    # Both the per-partition counts and the rows below read this result; it is stored once so they agree.
+    numbered = materialize(ranged.mapInPandas(_number_partition(key), schema))
     counts = numbered.groupBy("_pid", key).agg(F.count(F.lit(1)).alias("_c"))
     before = Window.partitionBy(key).orderBy("_pid")
     offsets = (counts.withColumn("_off", F.sum("_c").over(before) - F.col("_c"))

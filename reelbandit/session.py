@@ -78,3 +78,23 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
         root = tempfile.mkdtemp(prefix="run-")
         spark.conf.set("spark.checkpoint.dir", root)
     return os.path.join(root, "reelbandit", purpose, uuid.uuid4().hex)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``SparkContext`` checkpoints at the shared folder when the cluster has not already."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        sc.setCheckpointDir(root if root else shared_dir(spark, "checkpoints"))
+
+
+def materialize(df):
+    """Write ``df`` once to the reliable checkpoint folder and continue from the stored copy.
+
+    Used where a plan reads the same intermediate result twice and the two
+    reads must see identical rows (range-partition bounds are sampled, so a
+    recomputation could place rows differently); it also cuts the lineage,
+    so a lost executor never forces a recomputation from the raw tables.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
