@@ -85,14 +85,19 @@ def _top_k(logits: np.ndarray, k: int) -> np.ndarray:
     """Column indices of the k largest logits per row, by (-logit, column)."""
     n_rows, n_cols = logits.shape
     k = min(k, n_cols)
-    if k == 0:
-        return np.zeros((n_rows, 0), dtype=np.int64)
-    part = -np.partition(-logits, k - 1, axis=1)[:, k - 1:k]
-    above = logits > part
-    tie = logits == part
-    need = k - above.sum(axis=1, keepdims=True)
-    chosen = above | (tie & (np.cumsum(tie, axis=1) <= need))
-    cols = np.nonzero(chosen)[1].reshape(n_rows, k)
+    if k == 0 or n_rows == 0:
+        return np.zeros((n_rows, k), dtype=np.int64)
+    kth = np.partition(logits, n_cols - k, axis=1)[:, n_cols - k][:, None]
+    cand = logits >= kth
+    counts = cand.sum(axis=1)
+    cols = np.empty((n_rows, k), dtype=np.int64)
+    regular = counts == k
+    if regular.any():
+        cols[regular] = np.nonzero(cand[regular])[1].reshape(-1, k)
+    # Rows with ties at the k-th value: keep the lowest columns among the tied ones.
+    for r in np.nonzero(~regular)[0]:
+        c = np.nonzero(cand[r])[0]
+        cols[r] = c[np.lexsort((c, -logits[r, c]))[:k]]
     vals = np.take_along_axis(logits, cols, axis=1)
     order = np.lexsort((cols, -vals), axis=1)
     return np.take_along_axis(cols, order, axis=1)
@@ -100,7 +105,7 @@ def _top_k(logits: np.ndarray, k: int) -> np.ndarray:
 
 SCORE_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()), T.StructField("step", T.IntegerType()),
-    T.StructField("observed_action_id", T.LongType()),
+    T.StructField("observed_action_id", T.LongType()), T.StructField("rating", T.DoubleType()),
     T.StructField("top_ids", T.ArrayType(T.LongType())), T.StructField("top_logits", T.ArrayType(T.DoubleType())),
     T.StructField("lse", T.DoubleType()), T.StructField("obs_logit", T.DoubleType()),
 ])
@@ -146,15 +151,29 @@ def _score_fn(block, k: int, cells=None, probes: int | None = None):
                     top_log_rows = [r.tolist() for r in top_logits]
                 yield pd.DataFrame({
                     "user_id": part["user_id"].to_numpy(), "step": part["step"].to_numpy(),
-                    "observed_action_id": obs, "top_ids": top_ids_rows, "top_logits": top_log_rows,
+                    "observed_action_id": obs, "rating": part["rating"].to_numpy(dtype=np.float64),
+                    "top_ids": top_ids_rows, "top_logits": top_log_rows,
                     "lse": lse, "obs_logit": obs_logit,
                 })
     return run
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Hash-spread rows over at least the shuffle partition count before CPU-heavy Python scoring.
+
+    Upstream shuffles are coalesced by adaptive execution to a few large
+    partitions because the rows are narrow; scoring against the catalogue
+    costs far more per row than moving it, so the work is spread over every
+    core with an explicit partition count, which adaptive execution keeps.
+    """
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+    return df.repartition(n, "user_id", "step")
+
+
 def score_steps(states: DataFrame, catalogue: Catalogue, k: int = 10) -> DataFrame:
     """Per step: the ``k`` best movies and logits, the catalogue log-sum-exp and the observed logit."""
-    base = states.select("user_id", "step", "observed_action_id", "s")
+    base = spread(states.select("user_id", "step", "observed_action_id", F.col("rating").cast("double"), "s"))
     parts = [base.mapInPandas(_score_fn(b, k), SCORE_SCHEMA) for b in catalogue.blocks]
     if len(parts) == 1:
         return parts[0]
@@ -165,10 +184,10 @@ def score_steps(states: DataFrame, catalogue: Catalogue, k: int = 10) -> DataFra
     g = merged.select("*", F.explode_outer(pairs).alias("c")).groupBy("user_id", "step", "observed_action_id").agg(
         F.array_sort(F.collect_list(F.struct((-F.col("c.l")).alias("k"), F.col("c.m").alias("m"))))
         .alias("_c"), F.max("lse").alias("_mx"), F.collect_list("lse").alias("_l"),
-        F.max("obs_logit").alias("obs_logit"))
+        F.max("obs_logit").alias("obs_logit"), F.max("rating").alias("rating"))
     top = F.slice(F.filter(F.col("_c"), lambda c: c["m"].isNotNull()), 1, k)
     lse = F.col("_mx") + F.log(F.aggregate(F.col("_l"), F.lit(0.0), lambda a, x: a + F.exp(x - F.col("_mx"))))
-    return g.select("user_id", "step", "observed_action_id", F.transform(top, lambda c: c["m"]).alias("top_ids"),
+    return g.select("user_id", "step", "observed_action_id", "rating", F.transform(top, lambda c: c["m"]).alias("top_ids"),
                     F.transform(top, lambda c: -c["k"]).alias("top_logits"), lse.alias("lse"), "obs_logit")
 
 
@@ -210,7 +229,7 @@ def approximate_scores(states: DataFrame, vectors: DataFrame, catalogue: Catalog
         raise ValueError("approximate retrieval expects a single catalogue block")
     cell_of = np.array([cell_map[int(m)] for m in catalogue.ids], dtype=np.int64)
     cells = spark.sparkContext.broadcast((cell_of, centroids))
-    base = states.select("user_id", "step", "observed_action_id", "s")
+    base = spread(states.select("user_id", "step", "observed_action_id", F.col("rating").cast("double"), "s"))
     return base.mapInPandas(_score_fn(catalogue.blocks[0], k, cells, probes), SCORE_SCHEMA)
 
 
