@@ -60,7 +60,7 @@ def write_tables_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
     counts = []
     for name, df in tables.items():
         write_csv(df, f"{out_dir}/{name}")
-        back = spark.read.option("header", True).csv(f"{out_dir}/{name}")
+        back = spark.read.option("header", True).option("multiLine", True).csv(f"{out_dir}/{name}")
         counts.append(back.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table"), "n_rows"))
     out = counts[0]
     for c in counts[1:]:
