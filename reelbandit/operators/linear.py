@@ -119,7 +119,7 @@ def month_start(ts: Column) -> Column:
 
 
 def _forgetting_batches(d: int, lam: float, gammas: list[float]):
-    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(key, pdf):
         pdf = pdf.sort_values("month_index")
         rows = []
         for g in gammas:
