@@ -89,12 +89,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def materialize(df):
-    """Write ``df`` once to the reliable checkpoint folder and continue from the stored copy.
+    """Write ``df`` once as Parquet under the shared folder and continue from the stored copy.
 
     Used where a plan reads the same intermediate result twice and the two
     reads must see identical rows (range-partition bounds are sampled, so a
     recomputation could place rows differently); it also cuts the lineage,
     so a lost executor never forces a recomputation from the raw tables.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = shared_dir(spark, "stages")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
