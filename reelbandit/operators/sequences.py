@@ -1,8 +1,10 @@
 """Fixed-length sequence trajectories cut from next-movie examples.
 
-A sequence is kept as one row of length-``T`` arrays while its per-step
-quantities (returns, masks, the state step) are computed, and exploded to
-step rows only at the end, so no per-sequence regrouping shuffle is needed.
+Every example (history then target) gives ``T`` steps.  Per-step columns
+are scalar ``element_at`` expressions on exploded step indices, which
+whole-stage code generation compiles; only the discounted return folds over
+an example's live rewards once.  Nothing regroups steps, so no shuffle is
+added after the examples.
 """
 
 from __future__ import annotations
@@ -12,44 +14,30 @@ from pyspark.sql import functions as F
 
 from reelbandit.operators.joins import checked_broadcast
 
-STEP_COLUMNS = ["observation", "action", "reward", "discount", "step_type", "weight"]
+def sequence_steps(examples: DataFrame, steps: int = 10) -> DataFrame:
+    """The step rows of :func:`sequence_trajectories` straight from examples.
 
-
-def sequence_arrays(examples: DataFrame, steps: int = 10) -> DataFrame:
-    """Per example: ``H`` = unpadded history then target, and the ``T`` step arrays."""
+    Each example is exploded into its ``T`` step indices first and every
+    step column is a scalar ``element_at`` expression, which whole-stage code
+    generation compiles (array lambdas would be interpreted per element).
+    """
     ids = F.concat(F.col("prev_movie_id"), F.array(F.col("target_movie_id")))
     rat = F.concat(F.col("prev_rating"), F.array(F.col("target_rating")))
-    n = F.least(F.size(ids) - 1, F.lit(steps))
+    base = examples.select("user_id", "position", ids.alias("_ids"), rat.alias("_rat"),
+                           F.explode(F.sequence(F.lit(0), F.lit(steps - 1))).alias("t"))
+    n = F.least(F.size("_ids") - 1, F.lit(steps))
+    t = F.col("t")
+    live = t < n
     s = F.floor(n / 3)
-    t = F.sequence(F.lit(0), F.lit(steps - 1))
-
-    def per_step(fn) -> Column:
-        return F.transform(t, lambda i: F.when(i < n, fn(i)))
-
-    return examples.select(
-        "user_id", "position", n.alias("n"),
-        F.transform(t, lambda i: F.when(i < n, F.try_element_at(ids, i + 1)).otherwise(F.lit(0))).alias("observation"),
-        F.transform(t, lambda i: F.when(i < n, F.try_element_at(ids, i + 2)).otherwise(F.lit(0))).alias("action"),
-        F.transform(t, lambda i: F.when(i < n, F.try_element_at(rat, i + 2)).otherwise(F.lit(0.0))).alias("reward"),
-        F.transform(t, lambda i: F.when(i < n, F.lit(1.0)).otherwise(F.lit(0.0))).alias("discount"),
-        F.transform(t, lambda i: F.when(i >= n, F.lit(0)).when(i == n - 1, F.lit(2)).when(i == 0, F.lit(0))
-                    .otherwise(F.lit(1))).alias("step_type"),
-        F.transform(t, lambda i: F.when((i < n) & (i >= s) & (i < 2 * s), F.lit(1.0)).otherwise(F.lit(0.0)))
-        .alias("weight"),
-    )
-
-
-def explode_steps(seqs: DataFrame, columns: list[str]) -> DataFrame:
-    zipped = F.arrays_zip(*[F.col(c).alias(c) for c in columns])
-    ex = seqs.select("user_id", "position", F.posexplode(zipped).alias("t", "z"))
-    return ex.select("user_id", "position", F.col("t").cast("int"), *[F.col(f"z.{c}").alias(c) for c in columns])
-
-
-def sequence_trajectories(seqs: DataFrame) -> DataFrame:
-    out = explode_steps(seqs, STEP_COLUMNS)
-    return out.select("user_id", "position", "t", F.col("observation").cast("long"), F.col("action").cast("long"),
-                      F.col("reward").cast("double"), F.col("discount").cast("double"),
-                      F.col("step_type").cast("int"), F.col("weight").cast("double"))
+    return base.select(
+        "user_id", "position", t.cast("int").alias("t"),
+        F.when(live, F.element_at("_ids", t + 1)).otherwise(F.lit(0)).cast("long").alias("observation"),
+        F.when(live, F.element_at("_ids", t + 2)).otherwise(F.lit(0)).cast("long").alias("action"),
+        F.when(live, F.element_at("_rat", t + 2)).otherwise(F.lit(0.0)).cast("double").alias("reward"),
+        F.when(live, F.lit(1.0)).otherwise(F.lit(0.0)).alias("discount"),
+        F.when(~live, F.lit(0)).when(t == n - 1, F.lit(2)).when(t == 0, F.lit(0)).otherwise(F.lit(1))
+        .cast("int").alias("step_type"),
+        F.when(live & (t >= s) & (t < 2 * s), F.lit(1.0)).otherwise(F.lit(0.0)).alias("weight"))
 
 
 def discounted_return_array(reward: Column, discount: Column, gamma: float) -> Column:
@@ -62,38 +50,65 @@ def discounted_return_array(reward: Column, discount: Column, gamma: float) -> C
     return folded["out"]
 
 
-def discounted_returns(seqs: DataFrame, gamma: float = 0.9) -> DataFrame:
-    g = seqs.withColumn("g", discounted_return_array(F.col("reward"), F.col("discount"), gamma))
-    return explode_steps(g, ["g"]).select("user_id", "position", "t", F.col("g").cast("double"))
-
-
-def last_valid_state(seqs: DataFrame, steps: int = 10) -> DataFrame:
-    """The first step of type LAST (2), else the final step, with its observation."""
-    first_last = F.array_position(F.col("step_type"), F.lit(2))
-    t = F.when(first_last > 0, first_last - 1).otherwise(F.lit(steps - 1)).cast("int")
-    return seqs.select("user_id", "position", t.cast("int").alias("t"),
-                       F.try_element_at(F.col("observation"), t + 1).cast("long").alias("observation"))
+def _history(examples: DataFrame, steps: int) -> DataFrame:
+    """Per example: ``_ids`` and ``_rat`` (history then target) and ``n``, the number of live steps."""
+    ids = F.concat(F.col("prev_movie_id"), F.array(F.col("target_movie_id")))
+    rat = F.concat(F.col("prev_rating"), F.array(F.col("target_rating")))
+    return examples.select("user_id", "position", ids.alias("_ids"), rat.alias("_rat")) \
+        .withColumn("n", F.least(F.size("_ids") - 1, F.lit(steps)))
 
 
-def evaluation_mask(seqs: DataFrame, movie_ids: DataFrame) -> DataFrame:
-    """Step weights zeroed after the end (LAST followed by LAST) and for out-of-vocabulary actions."""
-    st = F.col("step_type")
-    nxt = F.slice(F.concat(st, F.array(F.lit(None).cast("int"))), 2, F.size(st))
-    both_last = F.zip_with(st, nxt, lambda a, b: (a == 2) & (b.isNull() | (b == 2)))
-    mask = F.zip_with(F.col("weight"), both_last, lambda w, z: F.when(z, F.lit(0.0)).otherwise(w))
-    steps = explode_steps(seqs.withColumn("mask", mask), ["mask", "action"])
+def step_returns(examples: DataFrame, gamma: float = 0.9, steps: int = 10) -> DataFrame:
+    """``G[t]`` of every step: one reverse fold over the live rewards per example, zeros for padding."""
+    h = _history(examples, steps)
+    live = F.slice(F.col("_rat"), 2, F.greatest(F.col("n"), F.lit(0)))
+    acc0 = F.struct(F.lit(0.0).alias("g"), F.array().cast("array<double>").alias("out"))
+    folded = F.aggregate(F.reverse(live), acc0, lambda acc, r: F.struct(
+        (r + F.lit(gamma) * acc["g"]).alias("g"),
+        F.concat(F.array(r + F.lit(gamma) * acc["g"]), acc["out"]).alias("out")))["out"]
+    padded = F.concat(folded, F.array_repeat(F.lit(0.0), F.lit(steps) - F.col("n")))
+    out = h.select("user_id", "position", F.posexplode(padded).alias("t", "g"))
+    return out.select("user_id", "position", F.col("t").cast("int"), F.col("g").cast("double"))
+
+
+def state_steps(examples: DataFrame, steps: int = 10) -> DataFrame:
+    """The first LAST step of each sequence (``t = n - 1``), else the final step, with its observation."""
+    h = _history(examples, steps)
+    t = F.when(F.col("n") >= 1, F.col("n") - 1).otherwise(F.lit(steps - 1)).cast("int")
+    obs = F.when(t < F.col("n"), F.element_at("_ids", t + 1)).otherwise(F.lit(0)).cast("long")
+    return h.select("user_id", "position", t.alias("t"), obs.alias("observation"))
+
+
+def step_masks(examples: DataFrame, movie_ids: DataFrame, steps: int = 10) -> DataFrame:
+    """Evaluation weights per step, as scalar expressions on exploded steps.
+
+    ``mask`` is the weight, zeroed on a LAST step whose next step is LAST
+    or absent: the LAST step sits at ``n - 1`` and the next one is padding
+    unless ``n = T``.  ``mask_vocab`` also zeroes actions outside the movie
+    vocabulary.
+    """
+    h = _history(examples, steps)
+    base = h.select("user_id", "position", "_ids", "n", F.explode(F.sequence(F.lit(0), F.lit(steps - 1))).alias("t"))
+    t, n = F.col("t"), F.col("n")
+    live = t < n
+    s = F.floor(n / 3)
+    weight = F.when(live & (t >= s) & (t < 2 * s), F.lit(1.0)).otherwise(F.lit(0.0))
+    both_last = (t == n - 1) & (n == F.lit(steps))
+    mask = F.when(both_last, F.lit(0.0)).otherwise(weight)
+    action = F.when(live, F.element_at("_ids", t + 2)).otherwise(F.lit(0)).cast("long")
+    stepped = base.select("user_id", "position", t.cast("int").alias("t"), mask.alias("mask"), action.alias("action"))
     known = checked_broadcast(movie_ids.select(F.col("movie_id").alias("action")).distinct()
                               .withColumn("_known", F.lit(True)))
-    j = steps.join(known, "action", "left")
+    j = stepped.join(known, "action", "left")
     return j.select("user_id", "position", "t", F.col("mask").cast("double"),
                     F.when(F.col("_known").isNull(), F.lit(0.0)).otherwise(F.col("mask")).cast("double")
                     .alias("mask_vocab"))
 
 
-def episode_stats(seqs: DataFrame) -> DataFrame:
-    rewards = F.aggregate(F.slice(F.col("reward"), 1, F.greatest(F.col("n"), F.lit(0))), F.lit(0.0),
-                          lambda a, r: a + r)
-    per = seqs.select("n", rewards.alias("_ret"))
+def episode_totals(examples: DataFrame, steps: int = 10) -> DataFrame:
+    h = _history(examples, steps)
+    ret = F.aggregate(F.slice(F.col("_rat"), 2, F.greatest(F.col("n"), F.lit(0))), F.lit(0.0), lambda a, r: a + r)
+    per = h.select("n", ret.alias("_ret"))
     return per.agg(F.count(F.lit(1)).alias("episodes"), F.sum("n").cast("long").alias("steps"),
                    F.coalesce(F.try_divide(F.sum("n"), F.count(F.lit(1))), F.lit(0.0)).alias("mean_length"),
                    F.coalesce(F.avg("_ret"), F.lit(0.0)).alias("mean_return"))
