@@ -111,7 +111,7 @@ SCORE_SCHEMA = T.StructType([
 ])
 
 
-def _score_fn(block, k: int, cells=None, probes: int | None = None):
+def _score_fn(block, k: int, cells=None, probes: int | None = None, with_lse: bool = True):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, mat = block.value
         cell_of = centroids = None
@@ -124,8 +124,8 @@ def _score_fn(block, k: int, cells=None, probes: int | None = None):
                 part = pdf.iloc[c0:c0 + chunk]
                 s = np.array(part["s"].tolist(), dtype=np.float64).reshape(len(part), -1)
                 logits = s @ mat.T
-                lse = np.full(len(part), -np.inf)
-                if logits.shape[1]:
+                lse = np.full(len(part), -np.inf if with_lse else np.nan)
+                if with_lse and logits.shape[1]:
                     mx = logits.max(axis=1)
                     lse = mx + np.log(np.exp(logits - mx[:, None]).sum(axis=1))
                 search = logits
@@ -171,10 +171,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(n, "user_id", "step")
 
 
-def score_steps(states: DataFrame, catalogue: Catalogue, k: int = 10) -> DataFrame:
-    """Per step: the ``k`` best movies and logits, the catalogue log-sum-exp and the observed logit."""
+def score_steps(states: DataFrame, catalogue: Catalogue, k: int = 10, with_lse: bool = True) -> DataFrame:
+    """Per step: the ``k`` best movies and logits, the catalogue log-sum-exp and the observed logit.
+
+    ``with_lse=False`` skips the log-sum-exp (an exponential per movie and
+    step), which retrieval does not need.
+    """
     base = spread(states.select("user_id", "step", "observed_action_id", F.col("rating").cast("double"), "s"))
-    parts = [base.mapInPandas(_score_fn(b, k), SCORE_SCHEMA) for b in catalogue.blocks]
+    parts = [base.mapInPandas(_score_fn(b, k, with_lse=with_lse), SCORE_SCHEMA) for b in catalogue.blocks]
     if len(parts) == 1:
         return parts[0]
     merged = parts[0]
@@ -221,7 +225,7 @@ def approximate_scores(states: DataFrame, vectors: DataFrame, catalogue: Catalog
     spark = states.sparkSession
     n_leaves = max(1, min(leaves, catalogue.n // 10 if catalogue.n >= 20 else 1))
     feats = vectors.select("movie_id", array_to_vector("v").alias("features"))
-    km = KMeans(k=n_leaves, seed=seed, maxIter=30).fit(feats)
+    km = KMeans(k=n_leaves, seed=seed, maxIter=10, initMode="random").fit(feats)
     assigned = km.transform(feats).select("movie_id", F.col("prediction").alias("cell")).toPandas()
     cell_map = dict(zip(assigned["movie_id"].astype(np.int64), assigned["cell"].astype(np.int64)))
     centroids = np.array([np.asarray(c, dtype=np.float64) for c in km.clusterCenters()], dtype=np.float64)
@@ -230,7 +234,7 @@ def approximate_scores(states: DataFrame, vectors: DataFrame, catalogue: Catalog
     cell_of = np.array([cell_map[int(m)] for m in catalogue.ids], dtype=np.int64)
     cells = spark.sparkContext.broadcast((cell_of, centroids))
     base = spread(states.select("user_id", "step", "observed_action_id", F.col("rating").cast("double"), "s"))
-    return base.mapInPandas(_score_fn(catalogue.blocks[0], k, cells, probes), SCORE_SCHEMA)
+    return base.mapInPandas(_score_fn(catalogue.blocks[0], k, cells, probes, with_lse=False), SCORE_SCHEMA)
 
 
 def sampled_softmax_log_prob(states: DataFrame, vectors: DataFrame, n_negatives: int = 20, seed: int = 0) -> DataFrame:
