@@ -116,6 +116,9 @@ JOBS = {
     "stream_policy_updates": streams.stream_policy_updates,
     "stream_predictions": streams.stream_predictions,
     "update_trigger": streams.update_trigger,
+    "logged_trajectories": preparation.logged_trajectories,
+    "select_feature_groups": preparation.select_feature_groups,
+    "sequence_state": retrieval.sequence_state,
     "fit_reward_model": learning.fit_reward_model,
     "fit_encoded_linear": learning.fit_encoded_linear,
     "fit_cascade_model": learning.fit_cascade_model,

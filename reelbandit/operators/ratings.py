@@ -31,21 +31,27 @@ def filter_min_history(ratings: DataFrame, min_len: int = 3, key: str = "user_id
     return ratings.join(keep, key, "left_semi")
 
 
+# Reward of a whole-star rating 1, 2, 3, 4, 5 under each scheme; any other value gives 0.
+REWARD_SCHEMES = {
+    "plain": [1.0, 2.0, 3.0, 4.0, 5.0],
+    "scaled": [0.0, 0.0, 1.0, 5.0, 5.0],
+    "binary": [0.0, 0.0, 0.0, 1.0, 1.0],
+}
+
+
+def reward_column(scheme: str, rating: str = "rating") -> F.Column:
+    """The shaped reward of ``rating`` under ``scheme``; half stars, out-of-range and null give 0."""
+    expr = None
+    for star, v in zip([1.0, 2.0, 3.0, 4.0, 5.0], REWARD_SCHEMES[scheme]):
+        cond = F.col(rating) == F.lit(star)
+        expr = F.when(cond, F.lit(v)) if expr is None else expr.when(cond, F.lit(v))
+    return expr.otherwise(F.lit(0.0))
+
+
 def shape_rewards(ratings: DataFrame) -> DataFrame:
     """Plain, scaled and binary rewards; only whole stars 1-5 map, all else gives 0."""
-    schemes = {
-        "plain": [1.0, 2.0, 3.0, 4.0, 5.0],
-        "scaled": [0.0, 0.0, 1.0, 5.0, 5.0],
-        "binary": [0.0, 0.0, 0.0, 1.0, 1.0],
-    }
-    cols = []
-    for name, values in schemes.items():
-        expr = None
-        for star, v in zip([1.0, 2.0, 3.0, 4.0, 5.0], values):
-            cond = F.col("rating") == F.lit(star)
-            expr = F.when(cond, F.lit(v)) if expr is None else expr.when(cond, F.lit(v))
-        cols.append(expr.otherwise(F.lit(0.0)).alias(name))
-    return ratings.select("user_id", "movie_id", "ts", "rating", *cols)
+    return ratings.select("user_id", "movie_id", "ts", "rating",
+                          *[reward_column(name).alias(name) for name in REWARD_SCHEMES])
 
 
 def row_key() -> F.Column:

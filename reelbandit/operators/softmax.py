@@ -58,6 +58,32 @@ def timeline_states(ratings: DataFrame, movies: DataFrame, vectors: DataFrame, h
         "rating", mean.alias("s"))
 
 
+def decayed_states(ratings: DataFrame, movies: DataFrame, vectors: DataFrame, history: int = 10,
+                   decay: float = 0.8, dims: int = N_TAG_DIMS) -> DataFrame:
+    """Steps ``t >= 2`` with ``s`` the decayed mean of the previous movie vectors.
+
+    The previous up to ``history`` rows with a vector are weighted
+    ``decay ** age`` (the latest row has age 0), so recent movies dominate
+    the state as a recurrent encoder's would; with none the state is 0.
+    """
+    from reelbandit.operators.joins import checked_broadcast
+
+    rated = ratings.where(F.col("rating").isNotNull()).select("user_id", "movie_id", "rating", "ts") \
+        .join(checked_broadcast(movies.select("movie_id").distinct()), "movie_id", "left_semi")
+    rows = number_timelines(rated, "user_id", TIMELINE_ORDER, out="step") \
+        .join(checked_broadcast(vectors), "movie_id", "left")
+    hist = with_lookback(rows, "user_id", "step", history, {"v": "v"})
+    prev = F.col("prev_v")
+    weights = F.transform(prev, lambda v, i: F.pow(F.lit(decay), F.size(prev) - 1 - i))
+    total = F.aggregate(weights, F.lit(0.0), lambda acc, w: acc + w)
+    mean = F.transform(F.sequence(F.lit(0), F.lit(dims - 1)), lambda j: F.coalesce(F.try_divide(
+        F.aggregate(F.zip_with(prev, weights, lambda v, w: v[j] * w), F.lit(0.0), lambda acc, x: acc + x), total),
+        F.lit(0.0)))
+    return hist.where(F.col("step") >= 2).select(
+        "user_id", F.col("step").cast("int").alias("step"), F.col("movie_id").alias("observed_action_id"),
+        mean.alias("s"))
+
+
 class Catalogue:
     """Movie ids (ascending) and their vectors as NumPy arrays, split into blocks."""
 

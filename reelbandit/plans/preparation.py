@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbandit.functions import text
-from reelbandit.operators import catalog, examples as ex, ratings as rt, side_features as sf, vocab
+from reelbandit.operators import catalog, examples as ex, features as ft, ratings as rt, side_features as sf, vocab
 from reelbandit.operators.joins import checked_broadcast
 from reelbandit.session import shared_dir
 from reelbandit.sources import Tables
@@ -225,28 +225,50 @@ def collect_side_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Context vectors (one-hot viewer fields, time bucket) and arm vectors (year, pooled text)."""
     t = Tables(spark, data_dir)
+    return _assembled(t)
+
+
+def _assembled(t: Tables) -> DataFrame:
+    return _assembled_with_rating(t).drop("rating")
+
+
+def logged_trajectories(spark: SparkSession, data_dir: str, scheme: str = "plain") -> DataFrame:
+    """One single-step bandit episode per rating: encoded context, chosen-arm vector and shaped reward.
+
+    This is how supervised ratings become bandit training data: the movie
+    rated is the chosen arm, the rating shaped by ``scheme`` (plain, scaled
+    or binary) is the reward, the action index is 0 and the discount 0.
+    """
+    t = Tables(spark, data_dir)
+    feats = _assembled_with_rating(t)
+    shaped = rt.reward_column(scheme)
+    return feats.select("user_id", "movie_id", "ts", "context", "arm", F.lit(0).cast("long").alias("action"),
+                        shaped.alias("reward"), F.lit(0).cast("long").alias("step_type"),
+                        F.lit(2).cast("long").alias("next_step_type"), F.lit(0.0).alias("discount"))
+
+
+def _assembled_with_rating(t: Tables) -> DataFrame:
     voc = vocab.build_vocabularies(t.movies, t.viewers).cache()
-    sizes = {r["feature"]: int(r["n"]) for r in
-             voc.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
-
-    def one_hot(idx_col: str, size: int):
-        return F.transform(F.sequence(F.lit(0), F.lit(size - 1)),
-                           lambda i: F.when(i == F.col(idx_col), F.lit(1.0)).otherwise(F.lit(0.0)))
-
-    v = t.viewers.select("user_id", "gender", F.col("age").cast("string").alias("age_s"),
-                         F.col("occupation").cast("string").alias("occ_s"))
-    for feat, col in [("gender", "gender"), ("age", "age_s"), ("occupation", "occ_s")]:
-        v = vocab.vocab_lookup(v, col, voc, feat, n_oov=0, out=f"_{feat}")
-        v = v.withColumn(f"_{feat}", F.when(F.col(f"_{feat}") < 0, F.lit(0)).otherwise(F.col(f"_{feat}")))
-    # Unknown tokens take the sentinel position 0 (no hashed bucket when n_oov is 0).
-    viewer_vec = v.select("user_id", F.concat(one_hot("_gender", sizes["gender"]), one_hot("_age", sizes["age"]),
-                                              one_hot("_occupation", sizes["occupation"])).alias("_ctx"))
-    pooled = catalog.embed_and_pool(t.movies)
-    movie_vec = t.movies.select("movie_id", text.title_year(F.col("title")).alias("_y")).join(pooled, "movie_id") \
-        .select("movie_id", F.concat(F.array((F.col("_y") / F.lit(2020.0)).cast("double")), F.col("title_vec"),
-                                     F.col("genre_vec")).alias("arm"))
+    viewer_vec = ft.viewer_vectors(t.viewers, voc, ft.vocabulary_sizes(voc))
+    movie_vec = ft.movie_arm_vectors(t.movies)
     bounds = rt.time_boundaries(t.ratings).first()["boundaries"]
-    r = rt.bucketize(t.ratings.select("user_id", "movie_id", "ts"), "ts", list(bounds))
+    r = rt.bucketize(t.ratings.select("user_id", "movie_id", "ts", "rating"), "ts", list(bounds))
     joined = r.join(checked_broadcast(movie_vec), "movie_id").join(viewer_vec, "user_id")
-    return joined.select("user_id", "movie_id", "ts",
-                         F.concat(F.col("_ctx"), F.array(F.col("bucket") / F.lit(1000.0))).alias("context"), "arm")
+    return joined.select("user_id", "movie_id", "ts", "rating",
+                         F.concat(F.col("ctx"), F.array(F.col("bucket") / F.lit(1000.0))).alias("context"), "arm")
+
+
+def select_feature_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each training example into its context fields, its arm fields and the label.
+
+    Context: viewer id, gender, age, occupation, zip code and the target's
+    time; arm: target movie id, year and genres; label: the target rating.
+    """
+    examples = build_examples_table(spark, data_dir)
+    return examples.select(
+        "user_id", "position",
+        F.struct(F.col("user_id").alias("viewer_id"), "gender", "age", "occupation", "zip_code",
+                 F.col("target_ts").alias("ts")).alias("context"),
+        F.struct(F.col("target_movie_id").alias("movie_id"), F.col("target_year").alias("year"),
+                 F.col("target_genres").alias("genres")).alias("arm"),
+        F.col("target_rating").alias("label"))

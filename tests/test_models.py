@@ -96,3 +96,15 @@ def test_sample_candidates_brute_force(spark, sf0001):
                 kept.append(movies[idx])
             j += 1
         assert drawn == kept
+
+
+def test_logged_trajectories_follow_features_and_rewards(spark, sf0001):
+    feats = JOBS["assemble_features"](spark, sf0001)
+    logged = JOBS["logged_trajectories"](spark, sf0001)
+    assert logged.count() == feats.count()
+    ratings = Tables(spark, sf0001).ratings.select("user_id", "movie_id", "ts", "rating").distinct()
+    joined = logged.join(ratings, ["user_id", "movie_id", "ts"]).select("rating", "reward").distinct().collect()
+    plain = {1.0: 1.0, 2.0: 2.0, 3.0: 3.0, 4.0: 4.0, 5.0: 5.0}
+    for r in joined:
+        assert r.reward == plain.get(r.rating, 0.0)
+    assert {r.discount for r in logged.select("discount").distinct().collect()} == {0.0}
