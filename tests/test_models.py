@@ -99,12 +99,13 @@ def test_sample_candidates_brute_force(spark, sf0001):
 
 
 def test_logged_trajectories_follow_features_and_rewards(spark, sf0001):
+    t = Tables(spark, sf0001)
     feats = JOBS["assemble_features"](spark, sf0001)
     logged = JOBS["logged_trajectories"](spark, sf0001)
     assert logged.count() == feats.count()
-    ratings = Tables(spark, sf0001).ratings.select("user_id", "movie_id", "ts", "rating").distinct()
-    joined = logged.join(ratings, ["user_id", "movie_id", "ts"]).select("rating", "reward").distinct().collect()
-    plain = {1.0: 1.0, 2.0: 2.0, 3.0: 3.0, 4.0: 4.0, 5.0: 5.0}
-    for r in joined:
-        assert r.reward == plain.get(r.rating, 0.0)
+    kept = (t.ratings.join(t.movies.select("movie_id"), "movie_id", "left_semi")
+            .join(t.viewers.select("user_id"), "user_id", "left_semi"))
+    expected = sorted(tuple(r) for r in rt.shape_rewards(kept).groupBy("plain").count().collect())
+    got = sorted(tuple(r) for r in logged.groupBy("reward").count().collect())
+    assert got == expected
     assert {r.discount for r in logged.select("discount").distinct().collect()} == {0.0}
