@@ -95,3 +95,44 @@ def with_lookback(df: DataFrame, key: str, position: str, length: int,
         both = both.withColumn(f"prev_{name}", F.collect_list(col).over(w))
     both = both.withColumn("_block_max", F.max(position).over(wall))
     return both.where(~F.col("_halo")).drop("_halo", "_block")
+
+
+def with_lookahead(df: DataFrame, key: str, position: str, length: int, columns: dict[str, str],
+                   block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Add ``next_<name>`` arrays holding up to ``length`` following values, nearest first.
+
+    The mirror of :func:`with_lookback`: the first ``length`` rows of each
+    block are copied into the block before as read-only context, so every
+    window partition holds at most ``B + length`` rows.
+    """
+    if length >= block_rows:
+        raise ValueError("look-ahead length must be shorter than the block size")
+    blocked = df.withColumn("_block", F.floor((F.col(position) - 1) / block_rows).cast("long")) \
+        .withColumn("_halo", F.lit(False))
+    head = ((F.col(position) - 1) % block_rows) < length
+    halo = blocked.where(head & (F.col("_block") > 0)).withColumn("_block", F.col("_block") - 1) \
+        .withColumn("_halo", F.lit(True))
+    both = blocked.unionByName(halo)
+    w = Window.partitionBy(key, "_block").orderBy(position).rowsBetween(1, length)
+    for name, col in columns.items():
+        both = both.withColumn(f"next_{name}", F.collect_list(col).over(w))
+    return both.where(~F.col("_halo")).drop("_halo", "_block")
+
+
+def suffix_sums(df: DataFrame, key: str, position: str, value: str, out: str,
+                block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over this row and every later row of its key.
+
+    Sums run inside blocks of ``B`` positions; each block adds the totals of
+    the key's later blocks, taken from a per-block table (one row per block,
+    so even a key holding a third of all rows spreads over many tasks).
+    """
+    blocked = df.withColumn("_block", F.floor((F.col(position) - 1) / block_rows).cast("long"))
+    totals = blocked.groupBy(key, "_block").agg(F.sum(value).alias("_bt"))
+    later = Window.partitionBy(key).orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(key, "_block", F.coalesce(F.sum("_bt").over(later), F.lit(0.0)).alias("_after"))
+    inside = Window.partitionBy(key, "_block").orderBy(F.desc(position)).rowsBetween(Window.unboundedPreceding, 0)
+    return (blocked.withColumn("_in", F.sum(value).over(inside))
+            .join(offsets, [key, "_block"], "left")
+            .withColumn(out, F.col("_in") + F.coalesce(F.col("_after"), F.lit(0.0)))
+            .drop("_block", "_in", "_after"))

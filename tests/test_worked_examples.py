@@ -100,3 +100,38 @@ def test_rank_diverse_matches_brute_force(spark):
         val = {m: scores[m] - max([cos(vecs[m], vecs[c]) for c in chosen], default=0.0) for m in rest}
         chosen.append(sorted(rest, key=lambda m: (-val[m], m))[0])
     assert got == chosen
+
+
+def test_blocked_windows_match_brute_force(spark):
+    from reelbandit.operators.timelines import suffix_sums, with_lookahead, with_lookback
+
+    rows = [(k, p, float(p * (k + 1))) for k in (1, 2) for p in range(1, 12)]
+    df = spark.createDataFrame(rows, "user_id long, step long, r double")
+    sums = {(r.user_id, r.step): r.g for r in suffix_sums(df, "user_id", "step", "r", "g", block_rows=3).collect()}
+    ahead = {(r.user_id, r.step): r.next_r for r in
+             with_lookahead(df, "user_id", "step", 2, {"r": "r"}, block_rows=3).collect()}
+    back = {(r.user_id, r.step): r.prev_r for r in
+            with_lookback(df, "user_id", "step", 2, {"r": "r"}, block_rows=3).collect()}
+    by_key = {}
+    for k, p, v in rows:
+        by_key.setdefault(k, []).append(v)
+    for k, vals in by_key.items():
+        for i, _ in enumerate(vals):
+            assert sums[(k, i + 1)] == pytest.approx(sum(vals[i:]))
+            assert ahead[(k, i + 1)] == vals[i + 1:i + 3]
+            assert back[(k, i + 1)] == vals[max(0, i - 2):i]
+
+
+def test_timeline_numbering_with_a_hot_key(spark):
+    from reelbandit.operators.timelines import number_timelines
+
+    # One key holds most rows, so range partitioning splits it over many partitions.
+    rows = [(1, t, t % 7) for t in range(3000)] + [(k, t, 0) for k in range(2, 40) for t in range(5)]
+    df = spark.createDataFrame(rows, "user_id long, ts long, movie_id long")
+    out = number_timelines(df, "user_id", ["ts", "movie_id"], partitions=16).collect()
+    by_key = {}
+    for r in out:
+        by_key.setdefault(r.user_id, []).append((r.ts, r.position))
+    for k, pairs in by_key.items():
+        pairs.sort()
+        assert [p for _, p in pairs] == list(range(1, len(pairs) + 1))
