@@ -190,13 +190,14 @@ def sample_candidates(slates: DataFrame, movies: DataFrame, n: int = 20, seed: i
     draws = 2 * want + 8
     pending = slates.select("request_id")
     done = None
-    for _ in range(12):
+    while True:
         got = drawn(pending, draws)
         ok = got.where(F.size("_kept") == want)
         done = ok if done is None else done.unionByName(ok)
         pending = got.where(F.size("_kept") < want).select("request_id")
         if pending.limit(1).count() == 0:
             break
+        # Every request stays; the few still short are redrawn with a longer prefix.
         draws *= 4
     ex = done.select("request_id", F.posexplode("_kept").alias("draw", "_idx"))
     return ex.join(checked_broadcast(numbered), "_idx", "inner").select(

@@ -87,7 +87,7 @@ def decayed_states(ratings: DataFrame, movies: DataFrame, vectors: DataFrame, hi
 class Catalogue:
     """Movie ids (ascending) and their vectors as NumPy arrays, split into blocks."""
 
-    def __init__(self, vectors: DataFrame, max_movies: int = 20_000_000):
+    def __init__(self, vectors: DataFrame, max_movies: int = 2_000_000):
         spark = vectors.sparkSession
         n = vectors.count()
         if n > max_movies:
