@@ -64,10 +64,10 @@ def log_prediction_trajectories(spark: SparkSession, data_dir: str, out_dir: str
     """Single-step trajectories of decisions that received a reward within the delay.
 
     Two checkpointed queries run over the event stream: one quarantines
-    undecodable messages by id, the other appends every (decision, feedback)
-    match.  The trajectory log keeps, per decision, the latest feedback
-    (then the highest feedback id) and is rewritten from the match log, so
-    re-running after a restart yields the same rows.
+    undecodable messages by id; the other joins decisions to rewarded
+    feedback and, per decision, keeps the latest feedback (then the highest
+    feedback id), appending each trajectory once the watermark closes its
+    window.  A restart resumes from the checkpoints without repeating rows.
     """
     events = read_stream(spark, data_dir, "prediction_events")
     bad = (events.withWatermark("publish_ts", WATERMARK).dropDuplicates(["message_id", "publish_ts"])
@@ -81,16 +81,38 @@ def log_prediction_trajectories(spark: SparkSession, data_dir: str, out_dir: str
     matches = pred.join(fb, _match(max_delay_hours), "inner").select(
         "p.message_id", "p.position", "p.publish_ts", "p.observation", "p.action",
         "f.feedback_id", "f.reward", "f.feedback_ts")
-    run_available(matches.writeStream.format("parquet").option("path", f"{out_dir}/matches"),
-                  f"{out_dir}/_checkpoint_matches")
-
-    m = spark.read.parquet(f"{out_dir}/matches")
-    best = m.groupBy("message_id", "position").agg(
-        F.max_by(F.struct("publish_ts", "observation", "action", "reward"),
-                 F.struct("feedback_ts", "feedback_id")).alias("b"))
-    traj = best.select(
-        "message_id", F.col("position").cast("int").alias("position"), "b.publish_ts", "b.observation",
-        F.col("b.action").cast("long").alias("action"), F.col("b.reward").cast("double").alias("reward"), F.lit(0).cast("long").alias("step_type"),
-        F.lit(2).cast("long").alias("next_step_type"), F.lit(0.0).alias("discount"))
-    traj.write.mode("overwrite").parquet(f"{out_dir}/trajectories")
-    return spark.read.parquet(f"{out_dir}/trajectories")
+    # A decision's trajectory is final once the watermark passes its publish time: the aggregation
+    # keyed by publish_ts then appends it exactly once to the trajectory log.
+    final = _latest_feedback(matches, ["message_id", "position", "publish_ts"])
+    run_available(final.writeStream.format("parquet").option("path", f"{out_dir}/trajectories"),
+                  f"{out_dir}/_checkpoint_trajectories")
+    log = spark.read.parquet(f"{out_dir}/trajectories")
+
+    # Decisions whose window is still open when a bounded replay stops are computed from all matches
+    # so far and kept apart, rewritten on every run, until the stream appends their final rows.
+    pending_matches = decision_feedback_pairs(spark, data_dir, max_delay_hours).join(
+        log.select("message_id", "position"), ["message_id", "position"], "left_anti")
+    _latest_feedback(pending_matches, ["message_id", "position", "publish_ts"]) \
+        .write.mode("overwrite").parquet(f"{out_dir}/open_windows")
+    return log.unionByName(spark.read.parquet(f"{out_dir}/open_windows"))
+
+
+def _latest_feedback(matches: DataFrame, keys: list[str]) -> DataFrame:
+    """One trajectory per decision: the feedback with the latest time, then the highest id."""
+    best = matches.groupBy(*keys).agg(
+        F.max_by(F.struct("observation", "action", "reward"), F.struct("feedback_ts", "feedback_id")).alias("b"))
+    return best.select(
+        "message_id", F.col("position").cast("int").alias("position"), "publish_ts", "b.observation",
+        F.col("b.action").cast("long").alias("action"), F.col("b.reward").cast("double").alias("reward"),
+        F.lit(0).cast("long").alias("step_type"), F.lit(2).cast("long").alias("next_step_type"),
+        F.lit(0.0).alias("discount"))
+
+
+def decision_feedback_pairs(spark: SparkSession, data_dir: str, max_delay_hours: int = 24) -> DataFrame:
+    """Batch form of the stream join: every distinct decision with each rewarded feedback in its window."""
+    dec = ev.distinct_decisions(read_table(spark, data_dir, "prediction_events")).alias("p")
+    fb = read_table(spark, data_dir, "feedback").dropDuplicates(["feedback_id"]) \
+        .where(F.col("reward").isNotNull()).alias("f")
+    return dec.join(fb, _match(max_delay_hours), "inner").select(
+        "p.message_id", "p.position", "p.publish_ts", "p.observation", "p.action",
+        "f.feedback_id", "f.reward", "f.feedback_ts")

@@ -109,3 +109,13 @@ def test_logged_trajectories_follow_features_and_rewards(spark, sf0001):
     got = sorted(tuple(r) for r in logged.groupBy("reward").count().collect())
     assert got == expected
     assert {r.discount for r in logged.select("discount").distinct().collect()} == {0.0}
+
+
+def test_trajectory_log_restart_repeats_nothing(spark, sf0001, tmp_path):
+    first = streams.log_prediction_trajectories(spark, sf0001, str(tmp_path / "log"))
+    n_first = first.count()
+    again = streams.log_prediction_trajectories(spark, sf0001, str(tmp_path / "log"))
+    assert again.count() == n_first
+    assert again.select("message_id", "position").distinct().count() == n_first
+    appended = spark.read.parquet(str(tmp_path / "log" / "trajectories")).count()
+    assert appended > 0
