@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelbandit.functions import text
 from reelbandit.operators import catalog, examples as ex, features as ft, ratings as rt, side_features as sf, vocab
 from reelbandit.operators.joins import checked_broadcast
 from reelbandit.session import shared_dir

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelbandit.operators import factorize as fz, linear as lin, ratings as rt, slates as sl, trajectories as tr
 from reelbandit.sources import Tables

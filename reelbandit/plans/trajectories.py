@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelbandit.operators import examples as ex, ratings as rt, sequences as sq, trajectories as tr
 from reelbandit.session import shared_dir
