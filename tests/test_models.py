@@ -76,6 +76,9 @@ def test_approximate_retrieval_recall(spark, sf0001):
     recall = np.mean([len(set(r.a or []) & set(r.e)) / len(r.e) for r in rows])
     assert recall >= 0.9
     assert all(len(r.a) == len(set(r.a)) for r in rows if r.a)
+    exact_scores = JOBS["retrieve_exact"](spark, sf0001).select("user_id", "step", "movie_id", F.col("score").alias("e"))
+    both = JOBS["retrieve_approx"](spark, sf0001).join(exact_scores, ["user_id", "step", "movie_id"]).collect()
+    assert both and all(abs(r.score - r.e) <= 1e-9 for r in both)
 
 
 def test_behaviour_policy_loss_falls(spark, sf0001):
