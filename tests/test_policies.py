@@ -128,3 +128,20 @@ def test_regret_matches_numpy_reconstruction(spark, sf0001):
     got = {r.day: r.mean_regret for r in JOBS["regret"](spark, sf0001).collect()}
     for day, value in expected.items():
         assert got[day] == pytest.approx(value, rel=1e-6, abs=1e-9)
+
+
+def test_thompson_and_epsilon_greedy(spark, sf0001, setup):
+    models, req, _ = setup
+    thom = {(r.message_id, r.position): r.action for r in JOBS["policy_thompson"](spark, sf0001).collect()}
+    eps = {(r.message_id, r.position): r for r in JOBS["policy_epsilon_greedy"](spark, sf0001).collect()}
+    for m, p, x in zip(req.message_id, req.position, req.x):
+        x = np.array(x)
+        mean = np.array([models[a][0] @ x for a in range(20)])
+        width = np.array([math.sqrt(max(x @ models[a][1] @ x, 0.0)) for a in range(20)])
+        z = np.array([math.sqrt(-2 * math.log(python_uniform(0, m, p, a, 1)))
+                      * math.cos(2 * math.pi * python_uniform(0, m, p, a, 2)) for a in range(20)])
+        assert thom[(m, p)] == int(np.argmax(mean + 10.0 * width * z))
+        explored = python_uniform(0, m, p, "eps") < 0.01
+        assert eps[(m, p)].explored == explored
+        expected = int(python_uniform(0, m, p, "arm") * 20) if explored else int(np.argmax(mean))
+        assert eps[(m, p)].action == expected
