@@ -145,3 +145,21 @@ def test_thompson_and_epsilon_greedy(spark, sf0001, setup):
         assert eps[(m, p)].explored == explored
         expected = int(python_uniform(0, m, p, "arm") * 20) if explored else int(np.argmax(mean))
         assert eps[(m, p)].action == expected
+
+
+def test_shared_model_and_cascade_scores(spark, sf0001, setup):
+    _, _, dec = setup
+    x = np.array([list(c) + list(a) for c, a in zip(dec.context, dec.arm)])
+    r = dec.reward.to_numpy()
+    shared = JOBS["train_shared_linear_policy"](spark, sf0001).first()
+    a_mat = LAM * np.eye(10) + x.T @ x
+    assert shared.n == len(r)
+    assert shared.theta == pytest.approx(np.linalg.solve(a_mat, x.T @ r).tolist(), rel=1e-6, abs=1e-8)
+    a1 = np.eye(10) + x.T @ x
+    w = np.linalg.solve(a1, x.T @ r)
+    a1_inv = np.linalg.inv(a1)
+    got = JOBS["cascade_scores"](spark, sf0001).limit(50).collect()
+    for row in got:
+        xm = np.array([python_uniform(0, row.movie_id, i) for i in range(10)])
+        expected = min(1.0, max(0.0, 1.0 / (1.0 + math.exp(-(w @ xm))))) + math.sqrt(max(xm @ a1_inv @ xm, 0.0))
+        assert row.score == pytest.approx(expected, rel=1e-6)
