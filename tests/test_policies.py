@@ -163,3 +163,26 @@ def test_shared_model_and_cascade_scores(spark, sf0001, setup):
         xm = np.array([python_uniform(0, row.movie_id, i) for i in range(10)])
         expected = min(1.0, max(0.0, 1.0 / (1.0 + math.exp(-(w @ xm))))) + math.sqrt(max(xm @ a1_inv @ xm, 0.0))
         assert row.score == pytest.approx(expected, rel=1e-6)
+
+
+def test_sweep_and_policy_improvement_match_numpy(spark, sf0001, setup):
+    _, _, dec = setup
+    ts = pd.to_datetime(dec.logged_ts)
+    cut = pd.Timestamp("2020-07-01", tz=ts.dt.tz) if ts.dt.tz is not None else pd.Timestamp("2020-07-01")
+    train, evaluation = dec[ts < cut], dec[ts >= cut]
+
+    def feats(df):
+        return np.array([list(c) + list(a) for c, a in zip(df.context, df.arm)]).reshape(-1, 10)
+    xt, rt_, xe, re_ = feats(train), train.reward.to_numpy(), feats(evaluation), evaluation.reward.to_numpy()
+    sweep = {r["lambda"]: r.mse for r in JOBS["sweep_parameters"](spark, sf0001).collect()}
+    for lam, mse in sweep.items():
+        theta = np.linalg.solve(lam * np.eye(10) + xt.T @ xt, xt.T @ rt_)
+        assert mse == pytest.approx(float(np.mean((xe @ theta - re_) ** 2)), rel=1e-6)
+    months = pd.to_datetime(train.logged_ts).dt.tz_localize(None).dt.to_period("M")
+    versions = {str(r.version_month)[:7]: r for r in JOBS["policy_improvement"](spark, sf0001).collect()}
+    for mo in sorted(months.unique()):
+        keep = (months <= mo).to_numpy()
+        theta = np.linalg.solve(LAM * np.eye(10) + xt[keep].T @ xt[keep], xt[keep].T @ rt_[keep])
+        row = versions[str(mo)]
+        assert row.n_train == int(keep.sum())
+        assert row.mse == pytest.approx(float(np.mean((xe @ theta - re_) ** 2)), rel=1e-6)
