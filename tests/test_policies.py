@@ -186,3 +186,16 @@ def test_sweep_and_policy_improvement_match_numpy(spark, sf0001, setup):
         row = versions[str(mo)]
         assert row.n_train == int(keep.sum())
         assert row.mse == pytest.approx(float(np.mean((xe @ theta - re_) ** 2)), rel=1e-6)
+
+
+def test_model_tables_restore_third_version(spark, sf0001, setup):
+    _, _, dec = setup
+    months = pd.to_datetime(dec.logged_ts).dt.tz_localize(None).dt.to_period("M")
+    first = months.min()
+    kept = dec[(months < first + 3).to_numpy()]
+    expected = _per_action(kept)
+    got = {r.action: r for r in JOBS["model_tables"](spark, sf0001).collect()}
+    assert sorted(got) == list(range(20))
+    for a in range(20):
+        assert got[a].n == expected[a][2]
+        assert got[a].theta == pytest.approx(expected[a][0].tolist(), rel=1e-6, abs=1e-8)
