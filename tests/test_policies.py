@@ -199,3 +199,27 @@ def test_model_tables_restore_third_version(spark, sf0001, setup):
     for a in range(20):
         assert got[a].n == expected[a][2]
         assert got[a].theta == pytest.approx(expected[a][0].tolist(), rel=1e-6, abs=1e-8)
+
+
+def test_compare_runs_match_numpy(spark, sf0001, setup):
+    _, _, dec = setup
+    ts = pd.to_datetime(dec.logged_ts)
+    cut = pd.Timestamp("2020-07-01", tz=ts.dt.tz) if ts.dt.tz is not None else pd.Timestamp("2020-07-01")
+    evaluation = dec[ts >= cut]
+    xe = np.array(evaluation.context.tolist()).reshape(-1, 6)
+    ae, re_ = evaluation.action.to_numpy(), evaluation.reward.to_numpy()
+    months = pd.to_datetime(dec.logged_ts).dt.tz_localize(None).dt.to_period("M")
+    order = sorted(months.unique())
+    got = {r.step: r for r in JOBS["compare_runs"](spark, sf0001).collect()}
+    for gamma, col in ((1.0, "gamma_1_0"), (0.9, "gamma_0_9"), (0.5, "gamma_0_5")):
+        s_a = {a: np.zeros((6, 6)) for a in range(20)}
+        s_b = {a: np.zeros(6) for a in range(20)}
+        for k, mo in enumerate(order, start=1):
+            for a in range(20):
+                rows = dec[((months == mo) & (dec.action == a)).to_numpy()]
+                x = np.array(rows.context.tolist()).reshape(-1, 6)
+                s_a[a] = gamma * s_a[a] + x.T @ x
+                s_b[a] = gamma * s_b[a] + x.T @ rows.reward.to_numpy()
+            theta = {a: np.linalg.solve(LAM * np.eye(6) + s_a[a], s_b[a]) for a in range(20)}
+            pred = np.array([theta[a] @ x for a, x in zip(ae, xe)])
+            assert getattr(got[k], col) == pytest.approx(float(np.mean((pred - re_) ** 2)), rel=1e-6)
