@@ -223,3 +223,38 @@ def test_compare_runs_match_numpy(spark, sf0001, setup):
             theta = {a: np.linalg.solve(LAM * np.eye(6) + s_a[a], s_b[a]) for a in range(20)}
             pred = np.array([theta[a] @ x for a, x in zip(ae, xe)])
             assert getattr(got[k], col) == pytest.approx(float(np.mean((pred - re_) ** 2)), rel=1e-6)
+
+
+def _reconstruction(spark, data_dir):
+    m = rt.rating_matrix(Tables(spark, data_dir).ratings).toPandas()
+    users = {u: i for i, u in enumerate(sorted(m.user_id.unique()))}
+    movies = {v: i for i, v in enumerate(sorted(m.movie_id.unique()))}
+    dense = np.zeros((len(users), len(movies)))
+    for u, v, r in zip(m.user_id, m.movie_id, m.rating):
+        dense[users[u], movies[v]] = r
+    u_, s_, vt = np.linalg.svd(dense, full_matrices=False)
+    recon = (u_[:, :8] * s_[:8]) @ vt[:8]
+    return lambda u, v: recon[users[u], movies[v]] if u in users and v in movies else 0.0
+
+
+def test_slate_error_and_suboptimal_rate(spark, sf0001):
+    truth = _reconstruction(spark, sf0001)
+    slates = Tables(spark, sf0001).slate_log.toPandas()
+    slates["day"] = pd.to_datetime(slates.logged_ts).dt.date
+    gaps, wrong = [], []
+    for _, row in slates.iterrows():
+        cands = sorted(set(row.candidates))
+        rewards = {c: truth(row.user_id, c) for c in cands}
+        best = sorted(rewards.values(), reverse=True)
+        for j, score in enumerate(row.slate_scores):
+            if j < len(best) and score is not None and not (isinstance(score, float) and math.isnan(score)):
+                gaps.append(abs(best[j] - score))
+        first_best = sorted(cands, key=lambda c: (-rewards[c], c))[0]
+        wrong.append((row.day, float(len(row.slate) == 0 or row.slate[0] != first_best)))
+    err = JOBS["slate_reward_error"](spark, sf0001).first()
+    assert err.n_slots == len(gaps)
+    assert err.result == pytest.approx(float(np.mean(gaps)), rel=1e-6)
+    expected = pd.DataFrame(wrong, columns=["day", "w"]).groupby("day").w.mean()
+    got = {r.day: r.rate for r in JOBS["suboptimal_arm_rate"](spark, sf0001).collect()}
+    for day, value in expected.items():
+        assert got[day] == pytest.approx(value, abs=1e-9)
