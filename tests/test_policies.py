@@ -258,3 +258,16 @@ def test_slate_error_and_suboptimal_rate(spark, sf0001):
     got = {r.day: r.rate for r in JOBS["suboptimal_arm_rate"](spark, sf0001).collect()}
     for day, value in expected.items():
         assert got[day] == pytest.approx(value, abs=1e-9)
+
+
+def test_impute_rewards_match_reconstruction(spark, sf0001):
+    truth = _reconstruction(spark, sf0001)
+    slates = Tables(spark, sf0001).slate_log.toPandas()
+    pairs = {(u, c) for u, cands in zip(slates.user_id, slates.candidates) for c in cands}
+    got = {(r.user_id, r.movie_id): r for r in JOBS["impute_rewards"](spark, sf0001).collect()}
+    assert set(got) == pairs
+    for (u, c), row in got.items():
+        value = truth(u, c)
+        assert row.reward == pytest.approx(value, rel=1e-6, abs=1e-9)
+        if abs(value - 0.5) > 1e-6:
+            assert row.binary == (value > 0.5)
