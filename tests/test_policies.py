@@ -271,3 +271,29 @@ def test_impute_rewards_match_reconstruction(spark, sf0001):
         assert row.reward == pytest.approx(value, rel=1e-6, abs=1e-9)
         if abs(value - 0.5) > 1e-6:
             assert row.binary == (value > 0.5)
+
+
+def test_listwise_metrics_match_numpy(spark, sf0001):
+    truth = _reconstruction(spark, sf0001)
+    slates = Tables(spark, sf0001).slate_log.toPandas()
+    nd, lm, rm = [], [], []
+    for _, row in slates.iterrows():
+        slots = [(j, m, s) for j, (m, s) in enumerate(zip(row.slate, row.slate_scores))
+                 if s is not None and not (isinstance(s, float) and math.isnan(s))]
+        if not slots:
+            continue
+        rel = {j: truth(row.user_id, m) for j, m, _ in slots}
+        score = {j: s for j, _, s in slots}
+        by_score = sorted(score, key=lambda j: (-score[j], j))
+        dcg = sum((2 ** rel[j] - 1) / math.log2(i + 2) for i, j in enumerate(by_score))
+        ideal = sorted(rel.values(), reverse=True)
+        idcg = sum((2 ** r - 1) / math.log2(i + 2) for i, r in enumerate(ideal))
+        nd.append(dcg / idcg if idcg != 0 else 0.0)
+        by_rel = sorted(rel, key=lambda j: (-rel[j], j))
+        s_ord = np.array([score[j] for j in by_rel])
+        lm.append(sum(np.logaddexp.reduce(s_ord[i:]) - s_ord[i] for i in range(len(s_ord))))
+        rm.append(math.sqrt(np.mean([(score[j] - rel[j]) ** 2 for j in score])))
+    got = JOBS["listwise_metrics"](spark, sf0001).first()
+    assert got.ndcg == pytest.approx(float(np.mean(nd)), rel=1e-6)
+    assert got.listmle == pytest.approx(float(np.mean(lm)), rel=1e-6)
+    assert got.rmse == pytest.approx(float(np.mean(rm)), rel=1e-6)
