@@ -297,3 +297,31 @@ def test_listwise_metrics_match_numpy(spark, sf0001):
     assert got.ndcg == pytest.approx(float(np.mean(nd)), rel=1e-6)
     assert got.listmle == pytest.approx(float(np.mean(lm)), rel=1e-6)
     assert got.rmse == pytest.approx(float(np.mean(rm)), rel=1e-6)
+
+
+def test_rank_diverse_on_logged_slates(spark, sf0001):
+    rel = Tables(spark, sf0001).tag_relevance.toPandas()
+    vec = {}
+    for m, g in rel.groupby("movie_id"):
+        vec[m] = np.array([g[g.tag_id == t].relevance.max() if (g.tag_id == t).any() else 0.0 for t in range(1, 9)])
+
+    def cos(a, b):
+        if a is None or b is None:
+            return 0.0
+        na, nb = np.linalg.norm(a), np.linalg.norm(b)
+        return 0.0 if na == 0 or nb == 0 else float(a @ b / (na * nb))
+    got = {}
+    for r in JOBS["rank_diverse"](spark, sf0001).collect():
+        got.setdefault(r.request_id, {})[r.rank] = r.movie_id
+    slates = Tables(spark, sf0001).slate_log.toPandas().sort_values("request_id").head(40)
+    for _, row in slates.iterrows():
+        scores = {}
+        for m, s in zip(row.slate, row.slate_scores):
+            if s is not None and not (isinstance(s, float) and math.isnan(s)):
+                scores[m] = max(scores.get(m, -math.inf), s)
+        chosen = []
+        for _ in range(min(5, len(scores))):
+            rest = [m for m in scores if m not in chosen]
+            val = {m: scores[m] - max([cos(vec.get(m), vec.get(c)) for c in chosen], default=0.0) for m in rest}
+            chosen.append(sorted(rest, key=lambda m: (-val[m], m))[0])
+        assert [got.get(row.request_id, {}).get(i + 1) for i in range(len(chosen))] == chosen
