@@ -32,7 +32,7 @@ def global_ordinal(df: DataFrame, order: list[Column | str], out: str = "ordinal
     if key is None:
         key = "_ordkey"
         tmp = tmp.withColumn(key, F.lit(0))
-    res = number_timelines(tmp, key, names, out=out)
+    res = number_timelines(tmp, key, names, out=out, out_type="bigint" if group is None else "int")
     res = res.drop(*names)
     if group is None:
         res = res.drop(key)

@@ -49,9 +49,11 @@ def _number_partition(key: str):
 
 
 def number_timelines(df: DataFrame, key: str, order: list[str], out: str = "position",
-                     partitions: int | None = None) -> DataFrame:
+                     partitions: int | None = None, out_type: str = "int") -> DataFrame:
     """Add ``out``: the 1-based place of each row within its key, by ``order``.
 
+    ``out_type`` is ``int`` for per-viewer places; ranks over a whole table need ``bigint``.
+
     Rows equal in ``key`` and every ``order`` column are interchangeable, so
     their relative numbering is arbitrary but consistent.
     """
@@ -69,7 +71,7 @@ def number_timelines(df: DataFrame, key: str, order: list[str], out: str = "posi
                .where(F.col("_off") > 0).select("_pid", key, "_off"))
     # At most one key per partition continues from the partition before it.
     out_df = (numbered.join(F.broadcast(offsets), ["_pid", key], "left")
-              .withColumn(out, (F.col("_local") + F.coalesce(F.col("_off"), F.lit(0))).cast("int"))
+              .withColumn(out, F.col("_local") + F.coalesce(F.col("_off"), F.lit(0))).cast(out_type))
               .drop("_pid", "_local", "_off"))
     return out_df
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import shutil
+import tempfile
 import uuid
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -28,11 +31,18 @@ def build_session(master: str = "local[*]", app: str = "reelbandit",
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "16g")
     )
-    spark = builder.getOrCreate()
-    if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
-        spark.sparkContext.setCheckpointDir(checkpoint_dir)
-    return spark
+    if checkpoint_dir and not _preset_checkpoint_dir():
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    return builder.getOrCreate()
+
+
+def _preset_checkpoint_dir() -> bool:
+    """Whether a running session or Spark's defaults already name a shared folder."""
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        return bool(active.conf.get("spark.checkpoint.dir", None))
+    SparkContext._ensure_initialized()
+    return SparkConf().contains("spark.checkpoint.dir")
 
 
 _SHIPPED: set[str] = set()
@@ -50,42 +60,52 @@ def ship_package(spark: SparkSession) -> None:
     app = sc.applicationId
     if app in _SHIPPED:
         return
-    import shutil
-
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = shared_dir(spark, "code")
-    os.makedirs(target, exist_ok=True)
+    package = os.path.dirname(os.path.abspath(__file__))
+    # Spark copies the archive from here to every executor, so a folder of the submitting machine is enough.
+    target = tempfile.mkdtemp(prefix="code-")
     archive = shutil.make_archive(os.path.join(target, "reelbandit"), "zip",
-                                  root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
+                                  root_dir=os.path.dirname(package), base_dir=os.path.basename(package))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder all executors share: ``spark.checkpoint.dir``, or a fresh local one on a single machine."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root.rstrip("/")
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job outputs")
+    if sc.applicationId not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[sc.applicationId] = tempfile.mkdtemp(prefix="run-")
+    return _LOCAL_ROOTS[sc.applicationId]
+
+
 def shared_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint folder.
+    """A fresh folder (path or URI) under the cluster's shared folder.
 
     Jobs that need to write intermediate tables, streaming checkpoints or
     model versions take their location from ``spark.checkpoint.dir`` so that
     every executor sees the same files and a lost executor loses nothing.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job outputs")
-        # A single-machine session: every task sees the local disk, so a fresh local folder is shared.
-        import tempfile
-
-        root = tempfile.mkdtemp(prefix="run-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    return os.path.join(root, "reelbandit", purpose, uuid.uuid4().hex)
+    return f"{shared_root(spark)}/reelbandit/{purpose}/{uuid.uuid4().hex}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext`` checkpoints at the shared folder when the cluster has not already."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
+
+
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have the cluster's file system delete ``path``, made by this run, when the session's JVM ends."""
     sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        sc.setCheckpointDir(root if root else shared_dir(spark, "checkpoints"))
+    target = sc._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(sc._jsc.hadoopConfiguration()).deleteOnExit(target)
 
 
 def materialize(df):
@@ -95,8 +115,10 @@ def materialize(df):
     reads must see identical rows (range-partition bounds are sampled, so a
     recomputation could place rows differently); it also cuts the lineage,
     so a lost executor never forces a recomputation from the raw tables.
+    The copy is deleted when the session ends.
     """
     spark = df.sparkSession
     path = shared_dir(spark, "stages")
     df.write.mode("errorifexists").parquet(path)
+    delete_at_exit(spark, path)
     return spark.read.parquet(path)

@@ -41,35 +41,33 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV text with a header row and no index column."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """CSV text with a header row, no index column and every value exactly as stored."""
+    (df.write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 class VersionedTable:
     """A table stored as numbered versions ``<root>/version=<n>``.
 
     A version counts only once its commit marker exists, so a save that dies
-    half-way is never restored.  ``prune`` drops the oldest versions this
-    instance wrote beyond the newest ``keep``.
+    half-way is never restored.  ``prune`` keeps the newest ``keep`` committed
+    versions, whoever wrote them, and drops all older ones, unfinished ones included.
     """
 
     def __init__(self, spark: SparkSession, root: str, keep: int = 5):
         self.spark = spark
         self.root = root
         self.keep = keep
-        self._written: list[int] = []
 
     def _dir(self, version: int) -> str:
         return f"{self.root}/version={version}"
 
+    def _numbered(self) -> list[int]:
+        return sorted(int(name.split("=", 1)[1]) for name in list_children(self.spark, self.root)
+                      if name.startswith("version="))
+
     def versions(self) -> list[int]:
-        out = []
-        for name in list_children(self.spark, self.root):
-            if name.startswith("version="):
-                v = int(name.split("=", 1)[1])
-                if path_exists(self.spark, f"{self._dir(v)}/{COMMIT_MARKER}"):
-                    out.append(v)
-        return sorted(out)
+        return [v for v in self._numbered() if path_exists(self.spark, f"{self._dir(v)}/{COMMIT_MARKER}")]
 
     def latest_version(self) -> int | None:
         v = self.versions()
@@ -77,12 +75,10 @@ class VersionedTable:
 
     def save(self, df: DataFrame, version: int | None = None, commit: bool = True) -> int:
         if version is None:
-            existing = [int(n.split("=", 1)[1]) for n in list_children(self.spark, self.root) if n.startswith("version=")]
-            version = (max(existing) + 1) if existing else 1
+            version = max(self._numbered(), default=0) + 1
         df.write.mode("overwrite").parquet(self._dir(version))
         if commit:
             touch(self.spark, f"{self._dir(version)}/{COMMIT_MARKER}")
-        self._written.append(version)
         self.prune()
         return version
 
@@ -94,13 +90,12 @@ class VersionedTable:
         return empty if v is None else self.read(v)
 
     def prune(self) -> None:
-        committed = set(self.versions())
-        mine = sorted(v for v in set(self._written) if v in committed)
-        newest = sorted(committed)[-self.keep:]
-        for v in mine:
-            if v not in newest:
-                delete_tree(self.spark, self._dir(v))
-                self._written.remove(v)
+        newest = self.versions()[-self.keep:]
+        if len(newest) < self.keep:
+            return
+        for version in self._numbered():
+            if version < newest[0]:
+                delete_tree(self.spark, self._dir(version))
 
 
 def count_files(df: DataFrame, group: str) -> DataFrame:
