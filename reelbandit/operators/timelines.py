@@ -71,7 +71,7 @@ def number_timelines(df: DataFrame, key: str, order: list[str], out: str = "posi
                .where(F.col("_off") > 0).select("_pid", key, "_off"))
     # At most one key per partition continues from the partition before it.
     out_df = (numbered.join(F.broadcast(offsets), ["_pid", key], "left")
-              .withColumn(out, F.col("_local") + F.coalesce(F.col("_off"), F.lit(0))).cast(out_type))
+              .withColumn(out, (F.col("_local") + F.coalesce(F.col("_off"), F.lit(0))).cast(out_type))
               .drop("_pid", "_local", "_off"))
     return out_df
 
