@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelbandit.llm.near_duplicates import add_fingerprints, group_near_duplicates
 from reelbandit.llm.packing import pack, tokenize
 from reelbandit.llm.personal_data import find_personal_data, mask_personal_data
-from reelbandit.llm.quality_rules import measure_texts, passes
+from reelbandit.llm.quality_rules import keep_passing
 from reelbandit.llm.repeated_lines import remove_repeated_lines
 from reelbandit.session import materialize
 
@@ -29,7 +29,7 @@ def _like(docs: DataFrame, changed: DataFrame) -> DataFrame:
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return measure_texts(docs).where(passes()).select(*docs.columns)
+    return keep_passing(docs)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

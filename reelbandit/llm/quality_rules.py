@@ -92,6 +92,13 @@ def passes(rules: list[tuple[str, float | None, float | None]] = RULES) -> Colum
     return reduce(and_, bounds, F.lit(True))
 
 
+def keep_passing(docs: DataFrame, text: str = "text", rules: list[tuple[str, float | None, float | None]] = RULES) -> DataFrame:
+    """Rows of ``docs`` whose text passes ``rules``."""
+    # The row number keeps the optimizer from moving the filter below the measures, where it would repeat them for every rule.
+    measured = measure_texts(docs, text).withColumn("_row", F.monotonically_increasing_id())
+    return measured.where(passes(rules) & (F.col("_row") >= 0)).select(*[measured[c] for c in docs.columns])
+
+
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measures and verdict of the quality rules for every document."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
