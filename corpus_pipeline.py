@@ -1,13 +1,15 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all documents that the
-stage before kept.  Its result is written as Parquet and read again, so a lost
-executor repeats one stage at most.
+stage before kept.  Its result must be written as Parquet and read again before the
+next stage starts, which then deletes the intermediate tables of the one before.
+So a lost executor repeats one stage at most, and disk use doesn't add up.
 """
 
 from __future__ import annotations
 
 import os
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from reelbandit.llm.packing import pack, tokenize
 from reelbandit.llm.personal_data import find_personal_data, mask_personal_data
 from reelbandit.llm.quality_rules import keep_passing
 from reelbandit.llm.repeated_lines import remove_repeated_lines
-from reelbandit.session import materialize
+from reelbandit.session import drop_stored, materialize, stored_tables
 
 
 def _like(docs: DataFrame, changed: DataFrame) -> DataFrame:
@@ -27,26 +29,48 @@ def _like(docs: DataFrame, changed: DataFrame) -> DataFrame:
     return changed.select(*docs.columns)
 
 
+_leftover: list[str] = []
+
+
+def _stage(function):
+    """Free the disk space of the stage before, unless ``docs`` still reads its intermediate tables."""
+    @wraps(function)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        read = {file.rsplit("/", 1)[0].rsplit("/", 1)[-1] for file in docs.inputFiles()} if _leftover else set()
+        drop_stored(spark, [path for path in _leftover if path.rsplit("/", 1)[-1] not in read])
+        before = set(stored_tables())
+        result = function(spark, docs, sf_dir)
+        _leftover[:] = [path for path in stored_tables() if path not in before]
+        return result
+
+    return run_stage
+
+
+@_stage
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     return keep_passing(docs)
 
 
+@_stage
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without line runs that an earlier document holds."""
     return _like(docs, remove_repeated_lines(docs))
 
 
+@_stage
 def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
     return group_near_duplicates(add_fingerprints(docs)).where("is_first").select(*docs.columns)
 
 
+@_stage
 def mask_personal_details(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with personal data replaced by its kind."""
     return _like(docs, mask_personal_data(find_personal_data(docs)))
 
 
+@_stage
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of the tokenised documents with their places in the training sequences."""
     ranks_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
