@@ -108,6 +108,23 @@ def delete_at_exit(spark: SparkSession, path: str) -> None:
     target.getFileSystem(sc._jsc.hadoopConfiguration()).deleteOnExit(target)
 
 
+_STORED: list[str] = []
+
+
+def stored_tables() -> list[str]:
+    """Folders of the intermediate tables that :func:`materialize` wrote in this process, oldest first."""
+    return list(_STORED)
+
+
+def drop_stored(spark: SparkSession, paths: list[str]) -> None:
+    """Delete intermediate tables before the session ends; folders that this process didn't write stay."""
+    for path in paths:
+        if path in _STORED:
+            _STORED.remove(path)
+            target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def materialize(df):
     """Write ``df`` once as Parquet under the shared folder and continue from the stored copy.
 
@@ -121,4 +138,5 @@ def materialize(df):
     path = shared_dir(spark, "stages")
     df.write.mode("errorifexists").parquet(path)
     delete_at_exit(spark, path)
+    _STORED.append(path)
     return spark.read.parquet(path)
