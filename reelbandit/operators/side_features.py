@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from reelbandit.functions import text
 from reelbandit.operators.joins import checked_broadcast
+from reelbandit.session import materialize
 
 KIND_PREDICATES = {"genre": "P136", "topic": "P921", "cast": "P161"}
-MAX_CLASS_DEPTH = 64
 
 
 def normalize_side_features(links: DataFrame) -> DataFrame:
@@ -42,15 +42,15 @@ def subclass_closure(triples: DataFrame, roots: DataFrame) -> DataFrame:
     edges = checked_broadcast(edges)
     known = roots.select("cls").distinct()
     frontier = known
-    for _ in range(MAX_CLASS_DEPTH):
+    while True:  # every pass adds unseen classes, so it ends even where the links form a circle
         step = (edges.join(frontier.withColumnRenamed("cls", "parent"), "parent")
                 .select(F.col("child").alias("cls")).distinct()
                 .join(known, "cls", "left_anti"))
-        step = step.cache()
-        if step.limit(1).count() == 0:
-            step.unpersist()
+        # Stored, so that the plan doesn't grow with the depth of the tree.
+        step = materialize(step)
+        if step.isEmpty():
             break
-        known = known.unionByName(step).distinct().cache()
+        known = materialize(known.unionByName(step))
         frontier = step
     return known
 

@@ -148,7 +148,9 @@ def slate_edit_distance(slates: DataFrame) -> DataFrame:
     ids = F.array_distinct(F.concat(F.col("slate"), truth))
 
     def encode(arr: Column) -> Column:
-        return F.array_join(F.transform(arr, lambda m: F.chr(F.array_position(ids, m) + 64)), "")
+        # One character beyond the basic plane for each id, so that long slates keep distinct ones.
+        character = lambda m: F.decode(F.unhex(F.lpad(F.hex(F.array_position(ids, m) + 0x10000), 8, "0")), "UTF-32")
+        return F.array_join(F.transform(arr, character), "")
 
     dist = F.levenshtein(encode(F.col("slate")), encode(truth))
     n = F.size(truth)

@@ -137,12 +137,12 @@ SCORE_SCHEMA = T.StructType([
 ])
 
 
-def _score_fn(block, k: int, cells=None, probes: int | None = None, with_lse: bool = True):
+PROBE_ROWS = 16384
+
+
+def _score_fn(block, k: int, with_lse: bool = True):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, mat = block.value
-        cell_of = centroids = None
-        if cells is not None:
-            cell_of, centroids = cells.value
         pos = {int(m): i for i, m in enumerate(ids)}
         chunk = max(1, CELLS // max(len(ids), 1))
         for pdf in batches:
@@ -154,27 +154,14 @@ def _score_fn(block, k: int, cells=None, probes: int | None = None, with_lse: bo
                 if with_lse and logits.shape[1]:
                     mx = logits.max(axis=1)
                     lse = mx + np.log(np.exp(logits - mx[:, None]).sum(axis=1))
-                search = logits
-                if cell_of is not None:
-                    cscore = s @ centroids.T
-                    p = min(probes, centroids.shape[0])
-                    probed = np.argpartition(-cscore, p - 1, axis=1)[:, :p]
-                    keep = np.zeros((len(part), centroids.shape[0]), dtype=bool)
-                    np.put_along_axis(keep, probed, True, axis=1)
-                    search = np.where(keep[:, cell_of], logits, -np.inf)
-                top = _top_k(search, k)
+                top = _top_k(logits, k)
                 top_logits = np.take_along_axis(logits, top, axis=1)
                 obs = part["observed_action_id"].to_numpy()
                 obs_idx = np.array([pos.get(int(o), -1) for o in obs])
                 obs_logit = np.where(obs_idx >= 0, logits[np.arange(len(part)), np.maximum(obs_idx, 0)]
                                      if logits.shape[1] else np.nan, np.nan)
-                if cell_of is not None:
-                    finite = np.isfinite(np.take_along_axis(search, top, axis=1))
-                    top_ids_rows = [ids[t[f]].tolist() for t, f in zip(top, finite)]
-                    top_log_rows = [lg[f].tolist() for lg, f in zip(top_logits, finite)]
-                else:
-                    top_ids_rows = [r.tolist() for r in ids[top]]
-                    top_log_rows = [r.tolist() for r in top_logits]
+                top_ids_rows = [r.tolist() for r in ids[top]]
+                top_log_rows = [r.tolist() for r in top_logits]
                 yield pd.DataFrame({
                     "user_id": part["user_id"].to_numpy(), "step": part["step"].to_numpy(),
                     "observed_action_id": obs, "rating": part["rating"].to_numpy(dtype=np.float64),
@@ -249,18 +236,46 @@ def approximate_scores(states: DataFrame, vectors: DataFrame, catalogue: Catalog
     from pyspark.ml.functions import array_to_vector
 
     spark = states.sparkSession
-    n_leaves = max(1, min(leaves, catalogue.n // 10 if catalogue.n >= 20 else 1))
+    n_leaves = max(1, min(leaves, catalogue.n))
     feats = vectors.select("movie_id", array_to_vector("v").alias("features"))
     km = KMeans(k=n_leaves, seed=seed, maxIter=10, initMode="random").fit(feats)
-    assigned = km.transform(feats).select("movie_id", F.col("prediction").alias("cell")).toPandas()
-    cell_map = dict(zip(assigned["movie_id"].astype(np.int64), assigned["cell"].astype(np.int64)))
-    centroids = np.array([np.asarray(c, dtype=np.float64) for c in km.clusterCenters()], dtype=np.float64)
-    if len(catalogue.blocks) != 1:
-        raise ValueError("approximate retrieval expects a single catalogue block")
-    cell_of = np.array([cell_map[int(m)] for m in catalogue.ids], dtype=np.int64)
-    cells = spark.sparkContext.broadcast((cell_of, centroids))
+    assigned = km.transform(feats).select("movie_id", F.col("prediction").alias("cell")).orderBy("movie_id").toPandas()
+    cells = assigned["cell"].to_numpy(dtype=np.int64)
+    centroids = np.array(km.clusterCenters(), dtype=np.float64)
+    by_cell = np.argsort(cells, kind="stable")
+    bounds = np.searchsorted(cells[by_cell], np.arange(len(centroids) + 1))
+    index = spark.sparkContext.broadcast((by_cell, bounds, centroids))
     base = spread(states.select("user_id", "step", "observed_action_id", F.col("rating").cast("double"), "s"))
-    return base.mapInPandas(_score_fn(catalogue.blocks[0], k, cells, probes, with_lse=False), SCORE_SCHEMA)
+    return base.mapInPandas(_probe_fn(catalogue.blocks, index, k, probes), SCORE_SCHEMA)
+
+
+def _probe_fn(blocks: list, index, k: int, probes: int):
+    """Score only the movies of each step's best cells, cell by cell, keeping the ``k`` best so far."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        by_cell, bounds, centroids = index.value
+        ids = np.concatenate([b.value[0] for b in blocks])[by_cell]
+        matrix = np.concatenate([b.value[1] for b in blocks])[by_cell]
+        p = min(probes, len(centroids))
+        for pdf in batches:
+            for c0 in range(0, len(pdf), PROBE_ROWS):
+                part = pdf.iloc[c0:c0 + PROBE_ROWS]
+                s = np.array(part["s"].tolist(), dtype=np.float64).reshape(len(part), -1)
+                probed = np.argpartition(-(s @ centroids.T), p - 1, axis=1)[:, :p]
+                order = np.argsort(probed, axis=None, kind="stable")
+                visits = np.searchsorted(probed.ravel()[order], np.arange(len(centroids) + 1))
+                best, found = np.full((len(part), k), -np.inf), np.full((len(part), k), -1)
+                for cell in np.flatnonzero((np.diff(visits) > 0) & (np.diff(bounds) > 0)):
+                    rows = order[visits[cell]:visits[cell + 1]] // p
+                    members = slice(bounds[cell], bounds[cell + 1])
+                    scores = np.concatenate((best[rows], s[rows] @ matrix[members].T), axis=1)
+                    movies = np.concatenate((found[rows], np.broadcast_to(ids[members], (len(rows), members.stop - members.start))), axis=1)
+                    top = np.lexsort((movies, -scores), axis=1)[:, :k]
+                    best[rows], found[rows] = np.take_along_axis(scores, top, 1), np.take_along_axis(movies, top, 1)
+                yield part[["user_id", "step", "observed_action_id", "rating"]].assign(
+                    top_ids=[m[m >= 0].tolist() for m in found], top_logits=[b[m >= 0].tolist() for b, m in zip(best, found)],
+                    lse=np.nan, obs_logit=np.nan)
+
+    return run
 
 
 def sampled_softmax_log_prob(states: DataFrame, vectors: DataFrame, n_negatives: int = 20, seed: int = 0) -> DataFrame:
