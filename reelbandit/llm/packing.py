@@ -13,6 +13,7 @@ import base64
 import heapq
 import os
 import zlib
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,7 +24,6 @@ from reelbandit.session import materialize
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
-CACHED_WORDS = 300_000
 RANK_GROUPS = 512
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -34,25 +34,17 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, f)}
 
 
-class _WordIds(dict):
-    """Packed ids (little-endian unsigned 32-bit) by word; starts afresh when full."""
+_ENCODERS: dict[str, Callable[[str], list[int]]] = {}
 
-    def __init__(self, path: str):
-        import tiktoken
-
-        self.encode = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(path),
-                                        special_tokens={}).encode_ordinary
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        ids = b"".join(i.to_bytes(4, "little") for i in self.encode(word))
-        if len(word) < 64:
-            self[word] = ids
-        return ids
 
+def _encoder(path: str) -> Callable[[str], list[int]]:
+    """The function from a text to its ids, made once in each process."""
+    if path not in _ENCODERS:
+        import tiktoken
 
-_WORDS: dict[str, _WordIds] = {}
+        _ENCODERS[path] = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(path),
+                                            special_tokens={}).encode_ordinary
+    return _ENCODERS[path]
 
 
 def tokenize(docs: DataFrame, ranks_file: str, text: str = "text") -> DataFrame:
@@ -63,13 +55,11 @@ def tokenize(docs: DataFrame, ranks_file: str, text: str = "text") -> DataFrame:
     """
     def compute(texts: list[bytes]) -> list[pa.Array]:
         import numpy as np
-        import regex
 
-        words = _WORDS.get(ranks_file) or _WORDS.setdefault(ranks_file, _WordIds(ranks_file))
-        split = regex.compile(SPLIT_PATTERN).findall
+        encode = _encoder(ranks_file)
         offsets, starts, lengths, sums, ids, n = [0], [], [], [], [], 0
         for text in texts:
-            packed = b"".join(map(words.__getitem__, split(text.decode()))) + END_OF_DOCUMENT.to_bytes(4, "little")
+            packed = np.array([*encode(text.decode()), END_OF_DOCUMENT], "<u4").tobytes()
             for at in range(0, len(packed), 4 * SEQUENCE_TOKENS):
                 piece = packed[at:at + 4 * SEQUENCE_TOKENS]
                 starts.append(at // 4)
