@@ -44,7 +44,8 @@ def _release(n: int, max_wait: pd.Timedelta):
         if state.hasTimedOut:
             if count > 0:
                 emit(True)
-            state.remove()
+            # The number of the last batch stays, so that the next one doesn't repeat it.
+            state.update((local, 0, first.to_pydatetime(), last.to_pydatetime()))
             yield pd.DataFrame(out, columns=["shard", "local_batch", "n_decisions", "first_ts", "last_ts", "closed"])
             return
         rows = pd.concat(list(chunks), ignore_index=True).sort_values("logged_ts", kind="stable")
