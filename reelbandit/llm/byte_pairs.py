@@ -42,31 +42,38 @@ def rank_table(ranks: dict[bytes, int]) -> Column:
 
 
 def word_ids(word: Column, table: Column) -> Column:
-    """Ids of the bytes of ``word``: merges of adjacent pieces by rank, lowest first.
+    """Ids of the bytes of ``word``: merges of adjacent pieces by rank, lowest and leftmost first.
 
-    The pieces are kept as hexadecimal text, ``<74><68>``; a leading ``!``
-    marks a word that has no merge left.
+    The fold's state holds the pieces in hexadecimal and the rank of every
+    pair.  ``ranks[i]`` belongs to pieces ``i - 1`` and ``i``; both ends have no
+    pair.  So a merge looks up the two pairs at the merged piece only.
     """
-    text = F.lower(F.hex(word))
     rank = lambda piece: F.coalesce(F.get(table, F.pmod(F.crc32(piece), F.lit(TABLE_SLOTS)).cast("int"))[piece], F.lit(NO_RANK))
     let = lambda value, body: F.get(F.transform(F.array(value), body), F.lit(0))
-    split = lambda state: F.split(F.regexp_replace(state, "^!?<|>$", ""), "><")
+    end = F.array(F.lit(NO_RANK))
 
-    def merge(state: Column) -> Column:
-        def with_pieces(p: Column) -> Column:
-            pairs = F.transform(F.sequence(F.lit(0), F.size(p) - 2), lambda i: F.struct(
-                rank(F.concat(F.get(p, i), F.get(p, i + 1))).alias("rank"), i.alias("at")))
-            return let(F.array_min(pairs), lambda best: F.when(best["rank"] == NO_RANK, F.concat(F.lit("!"), state)).otherwise(
-                F.replace(state, F.concat(F.lit("<"), F.get(p, best["at"]), F.lit("><"), F.get(p, best["at"] + 1), F.lit(">")),
-                          F.concat(F.lit("<"), F.get(p, best["at"]), F.get(p, best["at"] + 1), F.lit(">")))))
+    def merge(state: Column, at: Column) -> Column:
+        p, r = state["pieces"], state["ranks"]
+        return let(F.concat(F.get(p, at - 1), F.get(p, at)), lambda merged: F.struct(
+            F.concat(F.slice(p, 1, at - 1), F.array(merged), F.slice(p, at + 2, F.size(p))).alias("pieces"),
+            F.concat(F.slice(r, 1, at - 1),
+                     F.array(rank(F.concat(F.get(p, at - 2), merged)), rank(F.concat(merged, F.get(p, at + 1)))),
+                     F.slice(r, at + 3, F.size(r))).alias("ranks")))
 
-        return F.when(F.startswith(state, F.lit("!")) | ~F.contains(state, F.lit("><")), state).otherwise(let(split(state), with_pieces))
+    def step(state: Column, _: Column) -> Column:
+        return let(F.array_min(state["ranks"]), lambda best: F.when(best == NO_RANK, state).otherwise(
+            let(F.array_position(state["ranks"], best).cast("int") - 1, lambda at: merge(state, at))))
 
-    single = F.regexp_replace(text, "(..)", "<$1>")
-    known = rank(text) < NO_RANK
-    folded = F.aggregate(F.sequence(F.lit(1), F.octet_length(word)), single, lambda state, _: merge(state),
-                         lambda state: F.transform(split(state), rank))
-    return F.when(known, F.array(rank(text))).otherwise(folded)
+    def fold(text: Column) -> Column:
+        n = F.octet_length(text) / 2
+        cut = lambda last, size: F.transform(F.sequence(F.lit(0), last.cast("int")), lambda i: F.substring(text, 2 * i + 1, F.lit(size)))
+        start = F.struct(cut(n - 1, 2).alias("pieces"), F.concat(end, F.transform(cut(n - 2, 4), rank), end).alias("ranks"))
+        return F.aggregate(F.sequence(F.lit(2), n.cast("int")), start.cast("struct<pieces:array<string>,ranks:array<int>>"), step,
+                           lambda state: F.transform(state["pieces"], rank))
+
+    # Every single byte has a rank, so what remains has a pair at least.
+    return let(F.lower(F.hex(word)), lambda text: let(rank(text), lambda known: F.when(
+        known < NO_RANK, F.array(known)).otherwise(fold(text))))
 
 
 def encode(docs: DataFrame, ranks_file: str, text: str = "text") -> DataFrame:
@@ -80,8 +87,10 @@ def encode(docs: DataFrame, ranks_file: str, text: str = "text") -> DataFrame:
     row = T.StructType([*kept, T.StructField("_words", T.ArrayType(T.IntegerType()))])
     groups = docs.select(*[f.name for f in kept], text).mapInArrow(
         _distinct_words, T.StructType([T.StructField("words", T.ArrayType(T.BinaryType())), T.StructField("docs", T.ArrayType(row))]))
-    table = rank_table(read_ranks(ranks_file))
-    merged = groups.select("docs", F.transform("words", lambda w: word_ids(w, table)).alias("ids"))
+    # Bound to a variable, the table is in the plan once; every task has to read the plan.
+    tables = F.array(rank_table(read_ranks(ranks_file)))
+    merged = groups.select("docs", F.get(F.transform(tables, lambda table: F.transform(
+        "words", lambda w: word_ids(w, table))), F.lit(0)).alias("ids"))
     return merged.mapInArrow(_ids_of_texts, T.StructType([*kept, T.StructField("token_ids", T.ArrayType(T.IntegerType()))]))
 
 
