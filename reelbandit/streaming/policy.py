@@ -62,13 +62,12 @@ def stream_policy_updates(spark: SparkSession, data_dir: str, out_dir: str, gamm
     return store.restore(_prior_state(spark, d, n_actions)).select(*MODEL_COLUMNS)
 
 
-def stream_predictions(spark: SparkSession, data_dir: str, model_dir: str, out_dir: str, alpha: float = 10.0,
-                       watermark: str = "2 days") -> DataFrame:
+def stream_predictions(spark: SparkSession, data_dir: str, model_dir: str, out_dir: str, alpha: float = 10.0) -> DataFrame:
     """Score the prediction-request stream with the newest complete model version of ``model_dir``.
 
-    Redelivered messages are dropped by a watermarked de-duplication before
-    scoring; each micro-batch overwrites its own folder of the append-only
-    prediction log, so a replayed batch leaves one copy.
+    Each micro-batch drops the messages that earlier batches logged, so a
+    first delivery counts however late it is.  It overwrites its own folder of
+    the append-only prediction log, so a replayed batch leaves one copy.
     """
     models = VersionedTable(spark, model_dir)
 
@@ -77,13 +76,15 @@ def stream_predictions(spark: SparkSession, data_dir: str, model_dir: str, out_d
         if v is None:
             raise RuntimeError("no complete model version to score with")
         arms = pol.LinearArms(models.read(v))
+        if batch_id > 0:
+            logged = spark.read.parquet(f"{out_dir}/log").where(F.col("batch") < batch_id).select("message_id")
+            batch = batch.join(logged, "message_id", "left_anti")
         req = ev.scoring_requests(batch)
         pol.linucb(req, arms, alpha).withColumn("model_version", F.lit(v)) \
             .write.mode("overwrite").parquet(f"{out_dir}/log/batch={batch_id}")
 
     events = read_stream(spark, data_dir, "prediction_events")
-    once = events.withWatermark("publish_ts", watermark).dropDuplicates(["message_id", "publish_ts"])
-    run_available(once.writeStream.foreachBatch(score), f"{out_dir}/_checkpoint")
+    run_available(events.writeStream.foreachBatch(score), f"{out_dir}/_checkpoint")
     if not path_exists(spark, f"{out_dir}/log"):
         return spark.createDataFrame([], "message_id string, position int, action int, predicted_rewards array<double>")
     return spark.read.parquet(f"{out_dir}/log").select("message_id", "position", "action", "predicted_rewards")
