@@ -1,79 +1,81 @@
-"""Byte-pair encoding and decoding with Spark's higher-order functions.
+"""Byte-pair encoding of texts, and decoding with Spark's higher-order functions.
 
-Texts are gathered into groups, each with its distinct words.  A fold over the
-bytes of every distinct word merges the pair of lowest rank until none is left;
-ranks come from a literal table in the plan.  The ids of the words are then put
-back in the order of each text.  Decoding looks up the bytes of every id and
-concatenates them.
+A fold over the bytes of every distinct word merges the pair of lowest rank
+until none is left.  Workers remember the ids of words they have met, and put
+them in the order of each text.  Decoding looks up the bytes of every id in a
+literal table and concatenates them.
 """
 
 from __future__ import annotations
 
 import json
 import os
-import zlib
 from array import array
-from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from reelbandit.llm.batches import add_columns
 from reelbandit.llm.packing import SPLIT_PATTERN, read_ranks
-from reelbandit.session import ship_package
 
-GROUP_BYTES = 4_000_000
-TABLE_SLOTS = 1 << 16
-NO_RANK = 2**31 - 1
+REMEMBERED_WORDS = 1 << 19
+LONGEST_REMEMBERED = 64
 
 
-def _literal(value: object, schema: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), F.lit(schema))
-
-
-def rank_table(ranks: dict[bytes, int]) -> Column:
-    """The ranks as a literal array of small maps, so that a look-up scans a few entries only."""
-    slots: list[dict[str, int]] = [{} for _ in range(TABLE_SLOTS)]
-    for piece, rank in ranks.items():
-        slots[zlib.crc32(piece.hex().encode()) % TABLE_SLOTS][piece.hex()] = rank
-    return _literal(slots, "array<map<string,int>>")
-
-
-def word_ids(word: Column, table: Column) -> Column:
-    """Ids of the bytes of ``word``: merges of adjacent pieces by rank, lowest and leftmost first.
+def merge_pairs(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Ids of ``word``: merges of adjacent pieces by rank, lowest and leftmost first.
 
-    The fold's state holds the pieces in hexadecimal and the rank of every
-    pair.  ``ranks[i]`` belongs to pieces ``i - 1`` and ``i``; both ends have no
-    pair.  So a merge looks up the two pairs at the merged piece only.
+    Every piece is known by its first byte's position.  Pairs wait in a heap,
+    so that a very long word takes little more than linear time.
     """
-    rank = lambda piece: F.coalesce(F.get(table, F.pmod(F.crc32(piece), F.lit(TABLE_SLOTS)).cast("int"))[piece], F.lit(NO_RANK))
-    let = lambda value, body: F.get(F.transform(F.array(value), body), F.lit(0))
-    end = F.array(F.lit(NO_RANK))
-
-    def merge(state: Column, at: Column) -> Column:
-        p, r = state["pieces"], state["ranks"]
-        return let(F.concat(F.get(p, at - 1), F.get(p, at)), lambda merged: F.struct(
-            F.concat(F.slice(p, 1, at - 1), F.array(merged), F.slice(p, at + 2, F.size(p))).alias("pieces"),
-            F.concat(F.slice(r, 1, at - 1),
-                     F.array(rank(F.concat(F.get(p, at - 2), merged)), rank(F.concat(merged, F.get(p, at + 1)))),
-                     F.slice(r, at + 3, F.size(r))).alias("ranks")))
-
-    def step(state: Column, _: Column) -> Column:
-        return let(F.array_min(state["ranks"]), lambda best: F.when(best == NO_RANK, state).otherwise(
-            let(F.array_position(state["ranks"], best).cast("int") - 1, lambda at: merge(state, at))))
-
-    def fold(text: Column) -> Column:
-        n = F.octet_length(text) / 2
-        cut = lambda last, size: F.transform(F.sequence(F.lit(0), last.cast("int")), lambda i: F.substring(text, 2 * i + 1, F.lit(size)))
-        start = F.struct(cut(n - 1, 2).alias("pieces"), F.concat(end, F.transform(cut(n - 2, 4), rank), end).alias("ranks"))
-        return F.aggregate(F.sequence(F.lit(2), n.cast("int")), start.cast("struct<pieces:array<string>,ranks:array<int>>"), step,
-                           lambda state: F.transform(state["pieces"], rank))
-
-    # Every single byte has a rank, so what remains has a pair at least.
-    return let(F.lower(F.hex(word)), lambda text: let(rank(text), lambda known: F.when(
-        known < NO_RANK, F.array(known)).otherwise(fold(text))))
+    if word in ranks:
+        return [ranks[word]]
+    n = len(word)
+    end, before = list(range(1, n + 1)), list(range(-1, n - 1))
+    pair = [ranks.get(word[i:i + 2], -1) for i in range(n - 1)] + [-1]
+    waiting = [rank * n + i for i, rank in enumerate(pair) if rank >= 0]
+    heapify(waiting)
+    while waiting:
+        rank, left = divmod(heappop(waiting), n)
+        if pair[left] != rank:
+            continue  # one of its pieces has grown since
+        right = end[left]
+        stop = end[left] = end[right]
+        pair[left] = pair[right] = -1
+        changed = [before[left]] if before[left] >= 0 else []
+        if stop < n:
+            before[stop] = left
+            changed.append(left)
+        for i in changed:
+            pair[i] = ranks.get(word[i:end[end[i]]], -1)
+            if pair[i] >= 0:
+                heappush(waiting, pair[i] * n + i)
+    ids, i = [], 0
+    while i < n:
+        ids.append(ranks[word[i:end[i]]])
+        i = end[i]
+    return ids
+
+
+class _WordIds(dict):
+    """Ids of words as 32-bit numbers, computed when first asked for; emptied when full, to bound its memory."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        super().__init__()
+        self.ranks = ranks
+
+    def __missing__(self, word: str) -> bytes:
+        ids = array("i", merge_pairs(word.encode(), self.ranks)).tobytes()
+        if len(word) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
+_WORD_IDS: dict[str, _WordIds] = {}
 
 
 def encode(docs: DataFrame, ranks_file: str, text: str = "text") -> DataFrame:
@@ -82,59 +84,24 @@ def encode(docs: DataFrame, ranks_file: str, text: str = "text") -> DataFrame:
     A null text counts as empty and has no ids.  A column of ``docs`` named
     ``token_ids`` is replaced.
     """
-    ship_package(docs.sparkSession)
-    kept = [f for f in docs.schema.fields if f.name != text and f.name.lower() != "token_ids"]
-    row = T.StructType([*kept, T.StructField("_words", T.ArrayType(T.IntegerType()))])
-    groups = docs.select(*[f.name for f in kept], text).mapInArrow(
-        _distinct_words, T.StructType([T.StructField("words", T.ArrayType(T.BinaryType())), T.StructField("docs", T.ArrayType(row))]))
-    # Bound to a variable, the table is in the plan once; every task has to read the plan.
-    tables = F.array(rank_table(read_ranks(ranks_file)))
-    merged = groups.select("docs", F.get(F.transform(tables, lambda table: F.transform(
-        "words", lambda w: word_ids(w, table))), F.lit(0)).alias("ids"))
-    return merged.mapInArrow(_ids_of_texts, T.StructType([*kept, T.StructField("token_ids", T.ArrayType(T.IntegerType()))]))
-
-
-def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each group of texts: their distinct words, and each text as numbers of these words."""
-    import regex
-
-    split = regex.compile(SPLIT_PATTERN).findall
-    for batch in batches:
-        texts = batch.column(batch.num_columns - 1).to_pylist()
-        start = 0
-        while start < len(texts):
-            numbers: dict[str, int] = {}
-            values, cuts, size, end = array("i"), [0], 0, start
-            while end < len(texts) and (end == start or size < GROUP_BYTES):
-                text = texts[end] or ""
-                values.extend(numbers.setdefault(w, len(numbers)) for w in split(text))
-                cuts.append(len(values))
-                size += len(text)
-                end += 1
-            words = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(np.frombuffer(values, np.int32)))
-            columns = [batch.column(i).slice(start, end - start) for i in range(batch.num_columns - 1)]
-            docs = pa.StructArray.from_arrays([*columns, words], names=[*batch.schema.names[:-1], "_words"])
-            yield pa.RecordBatch.from_arrays([
-                pa.ListArray.from_arrays(pa.array([0, len(numbers)], pa.int32()), pa.array([w.encode() for w in numbers], pa.binary())),
-                pa.ListArray.from_arrays(pa.array([0, end - start], pa.int32()), docs)], names=["words", "docs"])
-            start = end
-
-
-def _ids_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            docs, ids = batch.column(0).slice(i, 1).flatten(), batch.column(1).slice(i, 1).flatten()
-            flat, sizes = ids.flatten().to_numpy(zero_copy_only=False), np.diff(ids.offsets.to_numpy())
-            begins = np.concatenate(([0], np.cumsum(sizes)))
-            texts = docs.field(docs.type.num_fields - 1)
-            words = texts.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-            lengths = sizes[words]
-            ends = np.cumsum(lengths)
-            tokens = flat[np.repeat(begins[words] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
-            cuts = np.concatenate(([0], ends))[texts.offsets.to_numpy() - texts.offsets[0].as_py()]
-            column = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(tokens.astype(np.int32)))
-            names = [docs.type.field(j).name for j in range(docs.type.num_fields - 1)]
-            yield pa.RecordBatch.from_arrays([*[docs.field(j) for j in range(len(names))], column], names=[*names, "token_ids"])
+    def compute(texts: list[bytes]) -> list[pa.Array]:
+        import regex
+
+        if ranks_file not in _WORD_IDS:
+            _WORD_IDS[ranks_file] = _WordIds(read_ranks(ranks_file))
+        split, ids_of = regex.compile(SPLIT_PATTERN).findall, _WORD_IDS[ranks_file].__getitem__
+        ids = [b"".join(map(ids_of, split(t.decode()))) for t in texts]
+        cuts = array("i", [0])
+        for part in ids:
+            cuts.append(cuts[-1] + len(part) // 4)
+        values = pa.Array.from_buffers(pa.int32(), cuts[-1], [None, pa.py_buffer(b"".join(ids))])
+        return [pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), values)]
+
+    return add_columns(docs, text, "token_ids array<int>", compute, rows=128).drop(text)
+
+
+def _literal(value: object, schema: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), F.lit(schema))
 
 
 def decode(ids: Column, ranks_file: str) -> Column:

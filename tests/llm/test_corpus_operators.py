@@ -175,12 +175,27 @@ def test_pack_plan_uses_each_place_once():
 
 
 def test_byte_pairs_equal_the_tokenizer(docs, empty, ranks_file, tokenizer):
-    short = docs.where("doc_id is null or doc_id <> 11")
-    got = byte_pairs.encode(short, ranks_file).withColumn("decoded", byte_pairs.decode(F.col("token_ids"), ranks_file)).collect()
-    assert sorted((r.token_ids, bytes(r.decoded)) for r in got) == sorted((tokenizer(t), (t or "").encode()) for i, t in TEXTS if i != 11)
+    got = byte_pairs.encode(docs, ranks_file).withColumn("decoded", byte_pairs.decode(F.col("token_ids"), ranks_file)).collect()
+    assert sorted((r.token_ids, bytes(r.decoded)) for r in got) == sorted((tokenizer(t), (t or "").encode()) for _, t in TEXTS)
     assert byte_pairs.encode(empty, ranks_file).count() == 0
 
 
+def test_merges_of_random_bytes_equal_a_plain_search(ranks_file):
+    ranks = packing.read_ranks(ranks_file)
+    random = np.random.default_rng(5)
+    for alphabet in (b"aeinst", b"ab ", bytes(range(256))):
+        for _ in range(200):
+            word = bytes(random.choice(list(alphabet), random.integers(1, 40)).tolist())
+            pieces = [word[i:i + 1] for i in range(len(word))]
+            while True:
+                pairs = [(ranks.get(a + b, len(ranks)), i) for i, (a, b) in enumerate(zip(pieces, pieces[1:]))]
+                rank, i = min(pairs, default=(len(ranks), 0))
+                if rank == len(ranks):
+                    break
+                pieces[i:i + 2] = [pieces[i] + pieces[i + 1]]
+            assert byte_pairs.merge_pairs(word, ranks) == ([ranks[word]] if word in ranks else [ranks[p] for p in pieces])
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(3, "http://www.example.org/a?b#c", "<p>one</p>"), (1, "http://www.example.org/b", "<p>one</p>"), (2, None, None), (4, "no url", ""),
              (5, "https://example.org/é x", "é\r\n\r\nContent-Length: 7")]
