@@ -13,6 +13,7 @@ import base64
 import heapq
 import os
 import zlib
+from array import array
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -59,7 +60,7 @@ def tokenize(docs: DataFrame, ranks_file: str, text: str = "text") -> DataFrame:
         encode = _encoder(ranks_file)
         offsets, starts, lengths, sums, ids, n = [0], [], [], [], [], 0
         for text in texts:
-            packed = np.array([*encode(text.decode()), END_OF_DOCUMENT], "<u4").tobytes()
+            packed = array("I", encode(text.decode()) + [END_OF_DOCUMENT]).tobytes()
             for at in range(0, len(packed), 4 * SEQUENCE_TOKENS):
                 piece = packed[at:at + 4 * SEQUENCE_TOKENS]
                 starts.append(at // 4)
