@@ -1,118 +1,129 @@
-"""Predictions meet their delayed feedback: an event-time interval join of two streams.
+"""Predictions meet their delayed feedback, however late either of them arrives.
 
-Both sides carry watermarks, so the join state is bounded: a prediction is
-kept until the watermark passes ``publish_ts + max_delay`` and feedback
-until no prediction it could match can still arrive.  Redelivered messages
-and repeated feedback rows are dropped by a watermarked de-duplication on
-the id and its event time (copies are identical rows).
+Two file streams run one after the other.  Each stores its new rows in an
+append-only log, by day of event time, and matches them with the rows that the
+other stream stored.  Event time bounds the work of a micro-batch: it reads
+only the days that its own rows can match.  So no row waits in memory, and
+none is lost because newer ones came first.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbandit.operators import events as ev
-from reelbandit.sources.tables import read_table
+from reelbandit.sources.sinks import path_exists
 from reelbandit.streaming.sources import read_stream, run_available
 
-WATERMARK = "2 days"
+DECISION = "message_id string, position int, publish_ts timestamp"
+LOGGED_DECISION = DECISION + ", observation array<double>, action bigint"
+FEEDBACK = "feedback_id bigint, reward double, feedback_ts timestamp"
+
+
+class DayLog:
+    """Append-only table with one folder per micro-batch, and in it one per day of the column ``time``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, time: str):
+        self.spark, self.path, self.schema, self.key, self.time = spark, path, schema, key, time
+
+    def read(self) -> DataFrame:
+        schema = f"{self.schema}, batch bigint, day date"
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path)
+
+    def append(self, rows: DataFrame, batch_id: int, change: Callable[[DataFrame], DataFrame] = lambda new: new) -> DataFrame:
+        """Store the rows whose key no earlier batch stored, after ``change``; a replayed batch replaces itself.
 
+        Copies of a row have the same event time, so only its day is searched.
+        """
+        rows = rows.dropDuplicates([self.key]).withColumn("day", F.coalesce(F.to_date(self.time), F.lit("1970-01-01").cast("date")))
+        earlier = self.read().where((F.col("batch") < batch_id) & F.col("day").isin(_days(rows))).select(F.col(self.key).alias("_key"))
+        new = rows.join(earlier, F.col(self.key).eqNullSafe(F.col("_key")), "left_anti")
+        change(new).write.mode("overwrite").partitionBy("day").parquet(f"{self.path}/batch={batch_id}")
+        return self.read().where(F.col("batch") == batch_id)
 
-def decision_stream(events: DataFrame, watermark: str = WATERMARK) -> DataFrame:
-    """Distinct decisions of decodable messages from a stream of prediction events."""
-    once = events.withWatermark("publish_ts", watermark).dropDuplicates(["message_id", "publish_ts"])
-    return ev.explode_decisions(ev.parse_messages(once), ["message_id", "publish_ts"])
 
+def _days(rows: DataFrame) -> list:
+    """The distinct days of ``rows``: as many as the calendar has, however many rows there are."""
+    return [r["day"] for r in rows.select("day").distinct().collect()]
 
-def feedback_stream(feedback: DataFrame, watermark: str = WATERMARK) -> DataFrame:
-    return feedback.withWatermark("feedback_ts", watermark).dropDuplicates(["feedback_id", "feedback_ts"])
 
+def _pairs(decisions: DataFrame, feedback: DataFrame, max_delay_hours: int) -> DataFrame:
+    """Each decision with every feedback row that came within the delay."""
+    p, f = decisions.drop("batch", "day").alias("p"), feedback.drop("batch", "day").alias("f")
+    return p.join(f, F.expr(
+        "p.message_id = f.message_id AND p.position = f.position AND f.feedback_ts >= p.publish_ts "
+        f"AND f.feedback_ts <= p.publish_ts + INTERVAL {int(max_delay_hours)} HOURS")).select(
+        "p.*", "f.feedback_id", "f.reward", "f.feedback_ts")
 
-def _match(max_delay_hours: int) -> F.Column:
-    return F.expr(
-        "p.message_id = f.message_id AND p.position = f.position AND "
-        f"f.feedback_ts >= p.publish_ts AND f.feedback_ts <= p.publish_ts + INTERVAL {int(max_delay_hours)} HOURS")
+
+def match_feedback(spark: SparkSession, data_dir: str, out_dir: str, log: str, decision: str, max_delay_hours: int,
+                   choose: Callable[[DataFrame], DataFrame] = lambda pairs: pairs) -> tuple[DataFrame, DataFrame]:
+    """All decisions seen so far (columns of ``decision``) and their matches, of which ``choose`` picks those to append to ``log``.
+
+    Undecodable messages go to ``quarantine``.  A run that fails between
+    storing a batch and its checkpoint may log a match twice.
+    """
+    decisions = DayLog(spark, f"{out_dir}/decisions", decision, "message_id", "publish_ts")
+    quarantine = DayLog(spark, f"{out_dir}/quarantine", "message_id string, publish_ts timestamp, data string, reason string",
+                        "message_id", "publish_ts")
+    feedback = DayLog(spark, f"{out_dir}/feedback", f"{FEEDBACK}, message_id string, position int", "feedback_id", "feedback_ts")
+    reach = range(int(max_delay_hours) // 24 + 2)
+    columns = [c.split()[0] for c in decision.split(", ")]
+
+    def on_events(batch: DataFrame, batch_id: int) -> None:
+        new = decisions.append(batch, batch_id, lambda rows: ev.explode_decisions(
+            ev.parse_messages(rows), ["message_id", "publish_ts", "day"]).select(*columns, "day"))
+        quarantine.append(ev.undecodable_messages(batch).withColumn("reason", F.lit("undecodable base64 or JSON")), batch_id)
+        days = {day + timedelta(days=n) for day in _days(new) for n in reach}
+        choose(_pairs(new, feedback.read().where(F.col("day").isin(list(days))), max_delay_hours)) \
+            .write.mode("overwrite").parquet(f"{out_dir}/{log}/side=decisions/batch={batch_id}")
+
+    def on_feedback(batch: DataFrame, batch_id: int) -> None:
+        new = feedback.append(batch.select("feedback_id", "reward", "feedback_ts", "message_id", "position"), batch_id)
+        days = {day - timedelta(days=n) for day in _days(new) for n in reach}
+        choose(_pairs(decisions.read().where(F.col("day").isin(list(days))), new, max_delay_hours)) \
+            .write.mode("overwrite").parquet(f"{out_dir}/{log}/side=feedback/batch={batch_id}")
+
+    for name, handle in (("prediction_events", on_events), ("feedback", on_feedback)):
+        run_available(read_stream(spark, data_dir, name).writeStream.foreachBatch(handle), f"{out_dir}/_checkpoint_{name}")
+    schema = f"{decision}, {FEEDBACK}"
+    matches = (spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(f"{out_dir}/{log}")
+               if path_exists(spark, f"{out_dir}/{log}") else spark.createDataFrame([], schema))
+    return decisions.read().drop("batch", "day"), matches
 
 
 def join_delayed_feedback(spark: SparkSession, data_dir: str, out_dir: str, max_delay_hours: int = 24) -> DataFrame:
     """Every distinct decision with each feedback row arriving within the delay, or one row of nulls.
 
-    The stream emits matches at once and a prediction's null row when the
-    watermark passes its deadline.  A bounded replay ends before the last
-    deadlines pass, so the predictions still waiting are flushed from the
-    sink's complement when the stream stops.
+    A prediction without feedback counts as unmatched until some arrives, so a
+    later run on the same ``out_dir`` may replace its row of nulls.
     """
-    pred = decision_stream(read_stream(spark, data_dir, "prediction_events")).alias("p")
-    fb = feedback_stream(read_stream(spark, data_dir, "feedback")).alias("f")
-    joined = pred.join(fb, _match(max_delay_hours), "leftOuter").select(
-        F.col("p.message_id").alias("message_id"), F.col("p.position").alias("position"),
-        F.col("p.publish_ts").alias("publish_ts"), F.col("f.feedback_id").alias("feedback_id"),
-        F.col("f.reward").alias("reward"), F.col("f.feedback_ts").alias("feedback_ts"))
-    run_available(joined.writeStream.format("parquet").option("path", f"{out_dir}/joined"), f"{out_dir}/_checkpoint")
-    emitted = spark.read.parquet(f"{out_dir}/joined")
-    decisions = ev.distinct_decisions(read_table(spark, data_dir, "prediction_events")) \
-        .select("message_id", "position", "publish_ts")
-    waiting = decisions.join(emitted.select("message_id", "position").distinct(), ["message_id", "position"],
-                             "left_anti").select(
-        "message_id", "position", "publish_ts", F.lit(None).cast("long").alias("feedback_id"),
-        F.lit(None).cast("double").alias("reward"), F.lit(None).cast("timestamp").alias("feedback_ts"))
-    return emitted.unionByName(waiting)
+    decisions, matches = match_feedback(spark, data_dir, out_dir, "matches", DECISION, max_delay_hours)
+    matches = matches.dropDuplicates(["message_id", "position", "feedback_id"])
+    return decisions.join(matches.drop("publish_ts"), ["message_id", "position"], "left").select(
+        "message_id", "position", "publish_ts", "feedback_id", "reward", "feedback_ts")
 
 
 def log_prediction_trajectories(spark: SparkSession, data_dir: str, out_dir: str, max_delay_hours: int = 24) -> DataFrame:
     """Single-step trajectories of decisions that received a reward within the delay.
 
-    Two checkpointed queries run over the event stream: one quarantines
-    undecodable messages by id; the other joins decisions to rewarded
-    feedback and, per decision, keeps the latest feedback (then the highest
-    feedback id), appending each trajectory once the watermark closes its
-    window.  A restart resumes from the checkpoints without repeating rows.
+    Of a decision's rewarded feedback the latest counts, then the highest
+    feedback id.  The log only grows: later feedback appends a row that
+    supersedes the earlier one on reading.
     """
-    events = read_stream(spark, data_dir, "prediction_events")
-    bad = (events.withWatermark("publish_ts", WATERMARK).dropDuplicates(["message_id", "publish_ts"])
-           .transform(ev.parse_messages).where(F.col("msg").isNull())
-           .select("message_id", "publish_ts", "data", F.lit("undecodable base64 or JSON").alias("reason")))
-    run_available(bad.writeStream.format("parquet").option("path", f"{out_dir}/quarantine"),
-                  f"{out_dir}/_checkpoint_quarantine")
-
-    pred = decision_stream(events).alias("p")
-    fb = feedback_stream(read_stream(spark, data_dir, "feedback")).where(F.col("reward").isNotNull()).alias("f")
-    matches = pred.join(fb, _match(max_delay_hours), "inner").select(
-        "p.message_id", "p.position", "p.publish_ts", "p.observation", "p.action",
-        "f.feedback_id", "f.reward", "f.feedback_ts")
-    # A decision's trajectory is final once the watermark passes its publish time: the aggregation
-    # keyed by publish_ts then appends it exactly once to the trajectory log.
-    final = _latest_feedback(matches, ["message_id", "position", "publish_ts"])
-    run_available(final.writeStream.format("parquet").option("path", f"{out_dir}/trajectories"),
-                  f"{out_dir}/_checkpoint_trajectories")
-    log = spark.read.parquet(f"{out_dir}/trajectories")
-
-    # Decisions whose window is still open when a bounded replay stops are computed from all matches
-    # so far and kept apart, rewritten on every run, until the stream appends their final rows.
-    pending_matches = decision_feedback_pairs(spark, data_dir, max_delay_hours).join(
-        log.select("message_id", "position"), ["message_id", "position"], "left_anti")
-    _latest_feedback(pending_matches, ["message_id", "position", "publish_ts"]) \
-        .write.mode("overwrite").parquet(f"{out_dir}/open_windows")
-    return log.unionByName(spark.read.parquet(f"{out_dir}/open_windows"))
-
-
-def _latest_feedback(matches: DataFrame, keys: list[str]) -> DataFrame:
-    """One trajectory per decision: the feedback with the latest time, then the highest id."""
-    best = matches.groupBy(*keys).agg(
-        F.max_by(F.struct("observation", "action", "reward"), F.struct("feedback_ts", "feedback_id")).alias("b"))
-    return best.select(
-        "message_id", F.col("position").cast("int").alias("position"), "publish_ts", "b.observation",
-        F.col("b.action").cast("long").alias("action"), F.col("b.reward").cast("double").alias("reward"),
-        F.lit(0).cast("long").alias("step_type"), F.lit(2).cast("long").alias("next_step_type"),
-        F.lit(0.0).alias("discount"))
-
-
-def decision_feedback_pairs(spark: SparkSession, data_dir: str, max_delay_hours: int = 24) -> DataFrame:
-    """Batch form of the stream join: every distinct decision with each rewarded feedback in its window."""
-    dec = ev.distinct_decisions(read_table(spark, data_dir, "prediction_events")).alias("p")
-    fb = read_table(spark, data_dir, "feedback").dropDuplicates(["feedback_id"]) \
-        .where(F.col("reward").isNotNull()).alias("f")
-    return dec.join(fb, _match(max_delay_hours), "inner").select(
-        "p.message_id", "p.position", "p.publish_ts", "p.observation", "p.action",
-        "f.feedback_id", "f.reward", "f.feedback_ts")
+    _, matches = match_feedback(spark, data_dir, out_dir, "trajectories", LOGGED_DECISION, max_delay_hours, _latest_reward)
+    return _latest_reward(matches).select(
+        "message_id", "position", "publish_ts", "observation", "action", "reward",
+        F.lit(0).cast("long").alias("step_type"), F.lit(2).cast("long").alias("next_step_type"), F.lit(0.0).alias("discount"))
+
+
+def _latest_reward(pairs: DataFrame) -> DataFrame:
+    best = F.max_by(F.struct(*[c for c in pairs.columns if c not in ("message_id", "position")]), F.struct("feedback_ts", "feedback_id"))
+    return pairs.where(F.col("reward").isNotNull()).groupBy("message_id", "position").agg(best.alias("b")) \
+        .select("message_id", "position", "b.*")
