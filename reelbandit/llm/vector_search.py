@@ -4,8 +4,9 @@ A bounded sample is halved again and again into cells of equal size, whose
 means are the centroids.  A vector goes to the list of its nearest centroid and,
 near a boundary, to the other lists that are almost as near.  The centroids are
 linked to their neighbours in a graph small enough for every task, which finds
-the nearest ones by best-first search.  A query visits the lists whose distance
-is within a ratio of the nearest list's.
+a vector's nearest ones by best-first search.  A query visits its nearest lists.
+Their number is measured: some of the queries are compared with every vector,
+and all queries visit as many lists as those needed to find their neighbours.
 
 An added coordinate gives all vectors the same length, so that the nearest
 vector by distance is the one with the largest inner product.
@@ -13,7 +14,7 @@ vector by distance is the one with the largest inner product.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,15 +25,20 @@ from reelbandit.session import materialize, ship_package
 
 NEIGHBOURS = 20
 SAMPLE_ROWS = 20_000
-LIST_ROWS = 128
 MAX_LISTS = 8192
 MAX_COPIES = 4
 COPY_RATIO = 1.05
-PROBES = 64
-PROBE_RATIO = 1.3
+RECALL = 0.95
+TRIAL_QUERIES = 128
+SCORED_PAIRS = 4_000_000
 SEED = 7
 
 
+def list_count(n: int) -> int:
+    """Lists for ``n`` vectors: their number and their length both grow with the root of ``n``."""
+    return min(MAX_LISTS, 1 + int(n**0.5 / 4))
+
+
 def balanced_centroids(sample: np.ndarray, n_lists: int) -> np.ndarray:
     """Means of cells made by halving ``sample`` at the median along its widest direction."""
     rng, cells = np.random.default_rng(SEED), [sample]
@@ -94,11 +100,11 @@ def usable_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str =
         F.col("id").isNotNull() & ~F.coalesce(bad, F.lit(True)) & F.exists("vector", lambda v: v != 0)).distinct()
 
 
-def nearest_vectors(candidates: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, probes: int = PROBES,
-                    probe_ratio: float = PROBE_RATIO) -> DataFrame:
+def nearest_vectors(candidates: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, recall: float = RECALL) -> DataFrame:
     """``query_id, rank, vec_id, score``: for each row of ``queries`` its ``k`` nearest ``candidates``.
 
-    Both hold ``id, vector``, as :func:`usable_vectors` gives them.  A query
+    Both hold ``id, vector``, as :func:`usable_vectors` gives them.  About the
+    share ``recall`` of all neighbours is found, whatever the table's size.  A query
     never finds its own id; ties go to the smaller id.  Equal vectors are
     searched and stored once.  Without candidates there is no row.
     """
@@ -118,34 +124,54 @@ def nearest_vectors(candidates: DataFrame, queries: DataFrame, k: int = NEIGHBOU
     def lengthen(x: np.ndarray) -> np.ndarray:
         return np.concatenate((x, np.sqrt(np.maximum(longest - (x**2).sum(axis=1), 0))[:, None]), axis=1)
 
-    centroids = balanced_centroids(lengthen(sample), min(MAX_LISTS, max(1, n // LIST_ROWS), max(1, len(sample) // 8)))
+    centroids = balanced_centroids(lengthen(sample), min(list_count(n), max(1, len(sample) // 8)))
     model = spark.sparkContext.broadcast((centroids, centroid_graph(centroids)))
 
-    def lists(is_query: bool, width: int, ratio: float):
-        def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for frame in frames:
-                for at in range(0, len(frame), 256):
-                    part = frame.iloc[at:at + 256]
-                    x = np.stack(part["vector"].to_numpy())
-                    x = np.pad(x * np.sqrt(longest / (x**2).sum(axis=1))[:, None], ((0, 0), (0, 1))) if is_query else lengthen(x)
-                    found, distance = search_graph(x, *model.value, max(width, 16))
-                    row, place = np.nonzero(distance[:, :width] <= ratio * distance[:, :1] + 1e-9)
-                    yield part.iloc[row].assign(list=found[row, place])
-        return run
-
-    types = {"query": "vector array<double>, query long, list long", "stored": "vector array<double>, ids array<long>, list long"}
-    postings = stored.mapInPandas(lists(False, MAX_COPIES, COPY_RATIO), types["stored"])
-    visits = asked.mapInPandas(lists(True, probes, probe_ratio), types["query"])
+    def homes(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Nearest lists of stored vectors, and which of them hold the vector."""
+        found, distance = search_graph(lengthen(x), *model.value, 16)
+        return found[:, :MAX_COPIES], distance[:, :MAX_COPIES] <= COPY_RATIO * distance[:, :1] + 1e-9
+
+    def visit_order(x: np.ndarray) -> np.ndarray:
+        """All lists for each query, the nearest first."""
+        x, lists = x * np.sqrt(longest / (x**2).sum(axis=1))[:, None], model.value[0]
+        return np.argsort((lists**2).sum(axis=1) - 2 * x @ lists[:, :-1].T, axis=1)
+
+    def post(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for at in range(0, len(frame), 256):
+                part = frame.iloc[at:at + 256]
+                found, kept = homes(np.stack(part["vector"].to_numpy()))
+                row, place = np.nonzero(kept)
+                yield part.iloc[row].assign(list=found[row, place])
+
+    trial = np.array([r[0] for r in asked.select("vector").orderBy(F.xxhash64("vector")).limit(TRIAL_QUERIES).collect()])
+    probes = _lists_needed(stored, trial, k, recall, homes, visit_order) if len(trial) else 1
+
+    def visit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for at in range(0, len(frame), 256):
+                part = frame.iloc[at:at + 256]
+                lists = visit_order(np.stack(part["vector"].to_numpy()))[:, :probes]
+                yield part.iloc[np.repeat(np.arange(len(part)), lists.shape[1])].assign(list=lists.ravel())
+
+    postings = stored.mapInPandas(post, "vector array<double>, ids array<long>, list long")
+    visits = asked.mapInPandas(visit, "vector array<double>, query long, list long")
 
     def score(visitors: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
         if visitors.empty or members.empty:
             return pd.DataFrame({"query": [], "first": [], "ids": pd.Series([], dtype=object), "score": []})
-        products = np.stack(visitors["vector"].to_numpy()) @ np.stack(members["vector"].to_numpy()).T
-        least = np.partition(products, -min(k + 1, products.shape[1]), axis=1)[:, -min(k + 1, products.shape[1])]
-        row, column = np.nonzero(products >= least[:, None])
-        ids = members["ids"].to_numpy()[column]
-        return pd.DataFrame({"query": visitors["query"].to_numpy()[row], "first": [i[0] for i in ids], "ids": ids,
-                             "score": products[row, column]})
+        stored_here, rows, columns, scores = np.stack(members["vector"].to_numpy()).T, [], [], []
+        best, step = min(k + 1, len(members)), max(1, SCORED_PAIRS // len(members))
+        for at in range(0, len(visitors), step):
+            products = np.stack(visitors["vector"].iloc[at:at + step].to_numpy()) @ stored_here
+            row, column = np.nonzero(products >= np.partition(products, -best, axis=1)[:, -best, None])
+            rows.append(row + at)
+            columns.append(column)
+            scores.append(products[row, column])
+        ids = members["ids"].to_numpy()[np.concatenate(columns)]
+        return pd.DataFrame({"query": visitors["query"].to_numpy()[np.concatenate(rows)], "first": [i[0] for i in ids], "ids": ids,
+                             "score": np.concatenate(scores)})
 
     found = visits.groupBy("list").cogroup(postings.groupBy("list")).applyInPandas(
         score, "query long, first long, ids array<long>, score double")
@@ -160,6 +186,34 @@ def nearest_vectors(candidates: DataFrame, queries: DataFrame, k: int = NEIGHBOU
         "query_id", (F.col("place") + 1).alias("rank"), "b.vec_id", "b.score")
 
 
+def _lists_needed(stored: DataFrame, trial: np.ndarray, k: int, recall: float, homes: Callable, visit_order: Callable) -> int:
+    """How many lists the queries ``trial`` must visit to find the share ``recall`` of their true neighbours."""
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The best vectors of a partition for each query, and how many lists it visits before theirs."""
+        rows, best, scores = np.arange(len(trial))[:, None], np.empty((len(trial), 0, trial.shape[1])), np.empty((len(trial), 0))
+        for frame in frames:
+            if frame.empty:
+                continue
+            x = np.stack(frame["vector"].to_numpy())
+            products = trial @ x.T
+            top = np.argsort(-products, axis=1)[:, :k + 1]
+            best, scores = np.concatenate((best, x[top]), axis=1), np.concatenate((scores, products[rows, top]), axis=1)
+            keep = np.argsort(-scores, axis=1)[:, :k + 1]
+            best, scores = best[rows, keep], scores[rows, keep]
+        if scores.size:
+            places = np.argsort(visit_order(trial), axis=1)
+            for i, x in enumerate(best):
+                found, kept = homes(x)
+                before = np.where(kept, places[i][found], places.shape[1]).min(axis=1)
+                other = (x != trial[i]).any(axis=1)
+                yield pd.DataFrame({"trial": i, "score": scores[i][other], "before": before[other]})
+
+    nearest = Window.partitionBy("trial").orderBy(F.desc("score"))
+    before = (stored.select("vector").mapInPandas(compare, "trial long, score double, before long")
+              .withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= k).select("before").collect())
+    return 1 + int(np.quantile([r[0] for r in before], recall, method="higher")) if before else 1
+
+
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The nearest embeddings of every twentieth one."""
     vectors = materialize(usable_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet")))

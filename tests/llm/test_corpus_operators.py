@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -229,6 +230,15 @@ def test_nearest_vectors_recall(spark):
     assert vector_search.nearest_vectors(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_nearest_vectors_recall_with_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "list_count", lambda n: 1024, raising=False)
+    x = np.random.default_rng(4).normal(size=(40_000, 48))
+    table = spark.createDataFrame(pd.DataFrame({"id": np.arange(len(x)), "vector": list(x)}), "id long, vector array<double>")
+    got = vector_search.nearest_vectors(table, table.where("id % 200 = 0")).toPandas()
+    found = sum(len(set(np.argsort(-(x @ x[q]))[:21]) - {q} & set(part.vec_id)) for q, part in got.groupby("query_id"))
+    assert found >= 0.9 * 20 * 200
+
+
 def test_likelihood_prefers_held_out_order(spark, docs, empty):
     sentence = "the cat sat on a mat while it ate some fish".split()
     texts = [" ".join(sentence[i % 11:] + sentence[:i % 11]) for i in range(200)]
