@@ -5,7 +5,9 @@ share classes by ending.  Spark counts all (left, middle, right) windows of the
 corpus, and a small network learns from these counts to predict the middle
 class.  Its gradient is summed over the counted windows in tasks, so training
 covers every document though only a model-sized sum reaches the driver.  A
-text's score is the sum of the log-probabilities of its words.
+word's probability is that of its class times its smoothed share of the class,
+from a table of all words of the corpus that stays in Spark.  A text's score is
+the sum of the log-probabilities of its words.
 """
 
 from __future__ import annotations
@@ -30,10 +32,22 @@ PASSES = 20
 LEARNING_RATE = 0.1
 TRAINING_PARTS = 16
 COUNTED_WORDS = 2_000_000
+UNSEEN_COUNT = 0.1  # what smoothing adds to each word's count, and the count of a word that the corpus lacks
 
 
 class WordClasses(dict):
-    """Class of each word (lower-case UTF-8 bytes); unknown ones are found by their last two bytes."""
+    """Class of each word (lower-case UTF-8 bytes); less frequent ones are found by their last two bytes.
+
+    ``unseen`` has, by class, the log-probability of a word that the corpus lacks.  ``seen``
+    is a table of all less frequent words: ``hash``, and by how much theirs is higher (``gain``).
+    """
+
+    def __init__(self, frequent: dict[bytes, int], unseen: np.ndarray, seen: DataFrame | None):
+        super().__init__(frequent)
+        self.unseen, self.seen = unseen, seen
+
+    def __reduce__(self):
+        return WordClasses, (dict(self), self.unseen, None)  # the table of words isn't sent to workers
 
     def __missing__(self, word: bytes) -> int:
         return 1 + FREQUENT_WORDS + zlib.crc32(word[-2:]) % ENDINGS
@@ -67,11 +81,18 @@ def _log_sum(logits: np.ndarray) -> np.ndarray:
 
 
 def frequent_words(docs: DataFrame, text: str = "text") -> WordClasses:
-    """Classes of the most frequent words of all texts; ties go to the smaller word."""
+    """Classes of the most frequent words of all texts, ties going to the smaller word, and the shares of the others."""
     lower = F.translate(F.col(text), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     words = docs.select(F.explode(F.split(lower, r"[\x20\x09-\x0D]+")).alias("word")).where("word <> ''")
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).collect()
-    return WordClasses({r["word"].encode(): i + 1 for i, r in enumerate(top)})
+    counts = materialize(words.groupBy("word").count())
+    top = counts.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).collect()
+    others = counts.where(~F.col("word").isin([r["word"] for r in top]))
+    ending = F.crc32(F.substring(F.col("word").cast("binary"), -2, 2)) % ENDINGS
+    unseen = np.zeros(CLASSES)
+    for r in others.groupBy(ending.alias("ending")).agg(F.sum("count").alias("n"), F.count("*").alias("words")).collect():
+        unseen[1 + FREQUENT_WORDS + r["ending"]] = np.log(UNSEEN_COUNT / (r["n"] + UNSEEN_COUNT * (r["words"] + 1)))
+    seen = others.select(F.xxhash64("word").alias("hash"), F.log1p(F.col("count") / UNSEEN_COUNT).alias("gain"))
+    return WordClasses({r["word"].encode(): i + 1 for i, r in enumerate(top)}, unseen, seen)
 
 
 def count_windows(docs: DataFrame, classes: WordClasses, text: str = "text") -> DataFrame:
@@ -158,20 +179,30 @@ def score_texts(docs: DataFrame, network: WindowNetwork, text: str = "text") ->
     model = docs.sparkSession.sparkContext.broadcast((network, network.log_normalisers()))
 
     def compute(texts: list[bytes]) -> list:
+        import xxhash
+
         net, normalisers = model.value
         classes = [net.classes.of(t) for t in texts]
+        hashes = [np.array([xxhash.xxh64_intdigest(w, 42) for w, x in zip(t.lower().split(), of_text) if x > FREQUENT_WORDS],
+                           np.uint64).view(np.int64) for t, of_text in zip(texts, classes)]  # as Spark's xxhash64
         c = np.array([0] + [x for of_text in classes for x in (*of_text, 0)], np.int64)
         sums = np.zeros(len(c) - 2)
         for at in range(0, len(sums), 1 << 16):
             left, middle, right = (c[at + i:at + i + min(1 << 16, len(sums) - at)] for i in range(3))
             sums[at:at + len(left)] = ((net.hidden(left, right) * net.middle[middle]).sum(axis=1) + net.bias[middle]
-                                       - normalisers[left, right])
+                                       - normalisers[left, right] + net.classes.unseen[middle])
         lengths = np.array([len(x) for x in classes])
         ends = np.cumsum(lengths + 1) - 1
         before = np.concatenate(([0.0], np.cumsum(sums)))
-        return [lengths.tolist(), (before[ends] - before[ends - lengths]).tolist()]
-
-    return add_columns(docs, text, "n_words bigint, log_likelihood double", compute)
+        return [lengths.tolist(), (before[ends] - before[ends - lengths]).tolist(), hashes]
+
+    rows = materialize(add_columns(docs.withColumn("_row", F.monotonically_increasing_id()), text,
+                                   "n_words bigint, log_likelihood double, _hashes array<bigint>", compute))
+    gains = (rows.select("_row", F.explode("_hashes").alias("hash")).join(network.classes.seen, "hash")
+             .groupBy("_row").agg(F.sum("gain").alias("_gain")))
+    kept = [c for c in docs.columns if c not in ("n_words", "log_likelihood", "_row", "_hashes")]
+    return rows.select("_row", *kept, "n_words", "log_likelihood").join(gains, "_row", "left").select(
+        *kept, "n_words", (F.col("log_likelihood") + F.coalesce("_gain", F.lit(0.0))).alias("log_likelihood"))
 
 
 def document_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -253,6 +253,19 @@ def test_likelihood_prefers_held_out_order(spark, docs, empty):
     assert not text_likelihood.train(text_likelihood.count_windows(empty, classes), classes)[1]
 
 
+def test_likelihood_prefers_known_words(spark):
+    rng = np.random.default_rng(5)
+    words = ["".join(rng.choice(list("abcdefghij"), 7)) for _ in range(2000)]  # words and texts are made up for the test
+    table = spark.createDataFrame([(i, " ".join(rng.choice(words, 100))) for i in range(200)], "doc_id long, text string")
+    classes = text_likelihood.frequent_words(table)
+    network, _ = text_likelihood.train(text_likelihood.count_windows(table, classes), classes, passes=2)
+    prose = [w for w in rng.choice(words, 60) if w.encode() not in classes]
+    texts = [(1, " ".join(prose)), (2, " ".join("zzzzz" + w[-2:] for w in prose))]
+    score = {r.doc_id: r.log_likelihood for r in text_likelihood.score_texts(spark.createDataFrame(texts, "doc_id long, text string"), network).collect()}
+    counts = Counter(w for r in table.collect() for w in r.text.split())
+    assert np.isclose(score[1] - score[2], sum(np.log1p(counts[w] / text_likelihood.UNSEEN_COUNT) for w in prose)) and score[1] > score[2] + 60
+
+
 def test_pipeline_stages_take_effect(spark, tmp_path):
     table = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in TEXTS], "doc_id long, text string, lang string, source string, n_chars long")
     table.write.parquet(f"{tmp_path}/documents.parquet")
