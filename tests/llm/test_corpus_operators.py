@@ -131,6 +131,17 @@ def test_repeated_lines_keep_one_copy(docs, empty):
     assert repeated_lines.remove_repeated_lines(empty).count() == 0
 
 
+def test_repeated_lines_follow_the_longest_source(spark):
+    texts = []
+    for i in range(20):
+        lines = [f"{prose(1000 * i + j, 9)} {i}" for j in range(9)]  # eleven words each
+        texts += [(i, "\n".join(lines[:7])), (100 + i, "\n".join(lines)), (200 + i, "own\n" + "\n".join(lines) + "\nlast")]
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in repeated_lines.remove_repeated_lines(table).collect()}
+    for i in range(20):
+        assert got[i] == dict(texts)[i] and got[100 + i] == "\n".join(dict(texts)[100 + i].split("\n")[7:]) and got[200 + i] == "own\nlast"
+
+
 def test_license_phrases_equal_plain_search(docs, empty):
     got = license_scan.scan_licenses(docs)
     for r in got.collect():
