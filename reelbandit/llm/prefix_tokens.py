@@ -12,22 +12,18 @@ from __future__ import annotations
 import json
 import os
 from array import array
-from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reelbandit.llm.batches import add_columns
-from reelbandit.session import ship_package
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Characters outside these ranges may be letters in one version of Unicode and unassigned in another.
 SETTLED_CHARACTERS = r"\x00-՗ -⁯　-鿿가-힣"
-REMEMBERED = 1 << 18  # words, and pairs of tokens, that a worker keeps
+REMEMBERED = 1 << 19  # words, and pairs of tokens, that a worker keeps
 LONGEST_REMEMBERED = 64
-BATCH_ROWS = 128
 NEVER = 1 << 40
 
 
@@ -173,34 +169,15 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFram
         values = pa.Array.from_buffers(pa.int32(), cuts[-1], [None, pa.py_buffer(b"".join(ids))])
         return [pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), values)]
 
-    return add_columns(docs, text, "token_ids array<int>", compute, rows=BATCH_ROWS).drop(text)
+    return add_columns(docs, text, "token_ids array<int>", compute, rows=128).drop(text)
 
 
-_PIECES: dict[str, dict[int, bytes]] = {}
-
-
-def decode(encoded: DataFrame, tokenizer_file: str, ids: str = "token_ids") -> DataFrame:
-    """``encoded`` with the column ``decoded``, the text that its ``ids`` stand for; null stays null.
-
-    Bytes that aren't UTF-8 become replacement characters.  A column of
-    ``encoded`` named ``decoded`` is replaced.
-    """
-    ship_package(encoded.sparkSession)
-    source = encoded.drop("decoded")
-    at, schema = source.columns.index(ids), T.StructType([*source.schema.fields, T.StructField("decoded", T.StringType())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if tokenizer_file not in _PIECES:
-            with open(tokenizer_file, encoding="utf-8") as f:
-                _PIECES[tokenizer_file] = read_pieces(json.load(f))
-        piece = _PIECES[tokenizer_file].__getitem__
-        for batch in batches:
-            for start in range(0, batch.num_rows, BATCH_ROWS):
-                part = batch.slice(start, BATCH_ROWS)
-                texts = [None if i is None else b"".join(map(piece, i)).decode(errors="replace") for i in part.column(at).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=schema.names)
-
-    return source.mapInArrow(run, schema)
+def decode(ids: Column, tokenizer_file: str) -> Column:
+    """The text that ``ids`` stand for; bytes that aren't UTF-8 become replacement characters."""
+    with open(tokenizer_file, encoding="utf-8") as f:
+        pieces = read_pieces(json.load(f))
+    table = F.from_json(F.lit(json.dumps([pieces.get(i, b"").hex() for i in range(max(pieces) + 1)])), F.lit("array<string>"))
+    return F.make_valid_utf8(F.unhex(F.array_join(F.transform(ids, lambda i: F.get(table, i)), "")).cast("string"))
 
 
 def documents_encoded_by_prefix(spark: SparkSession, sf_dir: str, tokenizer_file: str | None = None) -> DataFrame:
@@ -208,6 +185,6 @@ def documents_encoded_by_prefix(spark: SparkSession, sf_dir: str, tokenizer_file
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     ids = F.col("token_ids")
-    return decode(encode(docs, tokenizer_file), tokenizer_file).select(
+    return encode(docs, tokenizer_file).select(
         "doc_id", F.size(ids).cast("long").alias("n_tokens"), F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2(decode(ids, tokenizer_file), 256).alias("decoded_sha256"))

@@ -5,6 +5,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelbandit.llm import prefix_tokens
 
@@ -31,7 +32,7 @@ def test_ids_and_text_equal_the_library(spark, path, library, tmp_path):
     docs = spark.createDataFrame([(i, t, [7]) for i, t in enumerate(TEXTS)] * 2, "doc_id long, text string, token_ids array<int>")
     encoded = prefix_tokens.encode(docs, path)
     assert encoded.columns == ["doc_id", "token_ids"]
-    got = prefix_tokens.decode(encoded, path).collect()
+    got = encoded.withColumn("decoded", prefix_tokens.decode(F.col("token_ids"), path)).collect()
     want = {i: library.encode(t or "", add_special_tokens=False).ids for i, t in enumerate(TEXTS)}
     assert len(got) == 2 * len(TEXTS)
     for r in got:
@@ -45,8 +46,8 @@ def test_ids_and_text_equal_the_library(spark, path, library, tmp_path):
 
 def test_part_of_a_character_is_replaced(spark, path, library):
     ids = library.encode("\U0001f600 東", add_special_tokens=False).ids[1:]
-    table = spark.createDataFrame([(ids, "x"), (None, "y")], "token_ids array<int>, decoded string")
-    assert [r.decoded for r in prefix_tokens.decode(table, path).collect()] == [library.decode(ids, skip_special_tokens=False), None]
+    table = spark.createDataFrame([(ids,), (None,)], "ids array<int>")
+    assert [r[0] for r in table.select(prefix_tokens.decode(F.col("ids"), path)).collect()] == [library.decode(ids, skip_special_tokens=False), None]
 
 
 def test_random_words_equal_the_library(path, library):
