@@ -13,6 +13,7 @@ the sum of the log-probabilities of its words.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -175,7 +176,7 @@ def _gradient(network: WindowNetwork):
 
 
 def score_texts(docs: DataFrame, network: WindowNetwork, text: str = "text") -> DataFrame:
-    """``docs`` plus ``n_words`` and ``log_likelihood``, the sum over all words; 0 for a null or empty text."""
+    """``docs`` with ``n_words`` and ``log_likelihood``, the sum over all words, in place of ``text``; 0 for a null or empty one."""
     model = docs.sparkSession.sparkContext.broadcast((network, network.log_normalisers()))
 
     def compute(texts: list[bytes]) -> list:
@@ -183,8 +184,8 @@ def score_texts(docs: DataFrame, network: WindowNetwork, text: str = "text") ->
 
         net, normalisers = model.value
         classes = [net.classes.of(t) for t in texts]
-        hashes = [np.array([xxhash.xxh64_intdigest(w, 42) for w, x in zip(t.lower().split(), of_text) if x > FREQUENT_WORDS],
-                           np.uint64).view(np.int64) for t, of_text in zip(texts, classes)]  # as Spark's xxhash64
+        rare = [Counter(w for w, x in zip(t.lower().split(), of_text) if x > FREQUENT_WORDS) for t, of_text in zip(texts, classes)]
+        hashes = [np.array([xxhash.xxh64_intdigest(w, 42) for w in words], np.uint64).view(np.int64) for words in rare]  # as Spark's xxhash64
         c = np.array([0] + [x for of_text in classes for x in (*of_text, 0)], np.int64)
         sums = np.zeros(len(c) - 2)
         for at in range(0, len(sums), 1 << 16):
@@ -194,13 +195,13 @@ def score_texts(docs: DataFrame, network: WindowNetwork, text: str = "text") ->
         lengths = np.array([len(x) for x in classes])
         ends = np.cumsum(lengths + 1) - 1
         before = np.concatenate(([0.0], np.cumsum(sums)))
-        return [lengths.tolist(), (before[ends] - before[ends - lengths]).tolist(), hashes]
+        return [lengths.tolist(), (before[ends] - before[ends - lengths]).tolist(), hashes, [list(words.values()) for words in rare]]
 
     rows = materialize(add_columns(docs.withColumn("_row", F.monotonically_increasing_id()), text,
-                                   "n_words bigint, log_likelihood double, _hashes array<bigint>", compute))
-    gains = (rows.select("_row", F.explode("_hashes").alias("hash")).join(network.classes.seen, "hash")
-             .groupBy("_row").agg(F.sum("gain").alias("_gain")))
-    kept = [c for c in docs.columns if c not in ("n_words", "log_likelihood", "_row", "_hashes")]
+                                   "n_words bigint, log_likelihood double, _hashes array<bigint>, _times array<int>", compute).drop(text))
+    words = rows.select("_row", F.explode(F.arrays_zip("_hashes", "_times")).alias("word")).select("_row", F.col("word._hashes").alias("hash"), "word._times")
+    gains = words.join(network.classes.seen, "hash").groupBy("_row").agg(F.sum(F.col("gain") * F.col("_times")).alias("_gain"))
+    kept = [c for c in docs.columns if c not in (text, "n_words", "log_likelihood", "_row", "_hashes", "_times")]
     return rows.select("_row", *kept, "n_words", "log_likelihood").join(gains, "_row", "left").select(
         *kept, "n_words", (F.col("log_likelihood") + F.coalesce("_gain", F.lit(0.0))).alias("log_likelihood"))
 
