@@ -1,11 +1,10 @@
 """A softmax next-movie policy over movie vectors: scoring, retrieval and log-probabilities.
 
 Every timeline step has a state vector ``s``; every movie a vector ``v_m``.
-Logits ``s . v_m`` over the whole catalogue never become rows.  Steps are
-scored in Arrow batches against the catalogue matrix with NumPy - the
-matrix is shipped once per executor as a broadcast variable after its size
-is checked, and split into blocks when larger, with per-block top-k lists
-and log-sum-exp values merged exactly by one aggregation.
+Logits ``s . v_m`` over the whole catalogue never become rows.  Chunks of
+steps are multiplied with blocks of the catalogue in NumPy, one pair at a
+time; the top-k lists and log-sum-exp values of the blocks are merged exactly
+by one aggregation.
 """
 
 from __future__ import annotations
@@ -24,6 +23,8 @@ from reelbandit.operators.timelines import number_timelines, with_lookback
 
 N_TAG_DIMS = 8
 MAX_BLOCK_MOVIES = 250_000
+BLOCK_MOVIES = 65_536
+CHUNK_STEPS = 16_384
 CELLS = 8_000_000  # logits computed per NumPy chunk (rows x movies)
 
 
@@ -140,34 +141,29 @@ SCORE_SCHEMA = T.StructType([
 PROBE_ROWS = 16384
 
 
-def _score_fn(block, k: int, with_lse: bool = True):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, mat = block.value
-        pos = {int(m): i for i, m in enumerate(ids)}
-        chunk = max(1, CELLS // max(len(ids), 1))
-        for pdf in batches:
-            for c0 in range(0, len(pdf), chunk):
-                part = pdf.iloc[c0:c0 + chunk]
-                s = np.array(part["s"].tolist(), dtype=np.float64).reshape(len(part), -1)
-                logits = s @ mat.T
-                lse = np.full(len(part), -np.inf if with_lse else np.nan)
-                if with_lse and logits.shape[1]:
-                    mx = logits.max(axis=1)
-                    lse = mx + np.log(np.exp(logits - mx[:, None]).sum(axis=1))
-                top = _top_k(logits, k)
-                top_logits = np.take_along_axis(logits, top, axis=1)
-                obs = part["observed_action_id"].to_numpy()
-                obs_idx = np.array([pos.get(int(o), -1) for o in obs])
-                obs_logit = np.where(obs_idx >= 0, logits[np.arange(len(part)), np.maximum(obs_idx, 0)]
-                                     if logits.shape[1] else np.nan, np.nan)
-                top_ids_rows = [r.tolist() for r in ids[top]]
-                top_log_rows = [r.tolist() for r in top_logits]
-                yield pd.DataFrame({
-                    "user_id": part["user_id"].to_numpy(), "step": part["step"].to_numpy(),
-                    "observed_action_id": obs, "rating": part["rating"].to_numpy(dtype=np.float64),
-                    "top_ids": top_ids_rows, "top_logits": top_log_rows,
-                    "lse": lse, "obs_logit": obs_logit,
-                })
+def _score_chunk(k: int, with_lse: bool):
+    def run(steps: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
+        states = np.array(steps["s"].tolist(), dtype=np.float64).reshape(len(steps), -1 if len(steps) else 0)
+        ids, mat = (block["ids"].iloc[0], block["matrix"].iloc[0]) if len(block) and len(steps) else (np.zeros(0, np.int64), np.zeros(0))
+        mat = mat.reshape(len(ids), states.shape[1])
+        observed = steps["observed_action_id"].to_numpy()
+        at = np.minimum(np.searchsorted(ids, observed), max(len(ids) - 1, 0))
+        known = ids[at] == observed if len(ids) else np.zeros(len(steps), bool)
+        lse, obs_logit = np.full(len(steps), -np.inf if with_lse else np.nan), np.full(len(steps), np.nan)
+        top_ids, top_logits = [], []
+        rows = max(1, CELLS // max(len(ids), 1))
+        for c0 in range(0, len(steps), rows):
+            part = slice(c0, c0 + rows)
+            logits = states[part] @ mat.T
+            if with_lse and len(ids):
+                mx = logits.max(axis=1)
+                lse[part] = mx + np.log(np.exp(logits - mx[:, None]).sum(axis=1))
+            obs_logit[part][known[part]] = logits[known[part], at[part][known[part]]]
+            top = _top_k(logits, k)
+            top_ids += ids[top].tolist()
+            top_logits += np.take_along_axis(logits, top, axis=1).tolist()
+        return steps[["user_id", "step", "observed_action_id", "rating"]].assign(
+            top_ids=top_ids, top_logits=top_logits, lse=lse, obs_logit=obs_logit)
     return run
 
 
@@ -184,25 +180,39 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(n, "user_id", "step")
 
 
-def score_steps(states: DataFrame, catalogue: Catalogue, k: int = 10, with_lse: bool = True) -> DataFrame:
+def catalogue_blocks(vectors: DataFrame, block_movies: int = BLOCK_MOVIES) -> tuple[DataFrame, int]:
+    """The movies as rows ``block, ids, matrix`` of about ``block_movies`` movies each, by ascending id, and their number."""
+    n_blocks = max(1, -(-vectors.count() // block_movies))
+    block = F.pmod(F.xxhash64("movie_id"), F.lit(n_blocks)).cast("int").alias("block")
+    rows = vectors.groupBy(block).agg(F.array_sort(F.collect_list(F.struct("movie_id", "v"))).alias("m"))
+    return rows.select("block", F.col("m.movie_id").alias("ids"), F.flatten("m.v").alias("matrix")), n_blocks
+
+
+def score_steps(states: DataFrame, vectors: DataFrame, k: int = 10, with_lse: bool = True, n_steps: int | None = None,
+                block_movies: int = BLOCK_MOVIES) -> DataFrame:
     """Per step: the ``k`` best movies and logits, the catalogue log-sum-exp and the observed logit.
 
-    ``with_lse=False`` skips the log-sum-exp (an exponential per movie and
-    step), which retrieval does not need.
+    A catalogue of one block is sent to all tasks.  With more blocks, steps are
+    dealt out in chunks, and every chunk meets every block in one task, so neither
+    steps nor movies have to fit in memory.  ``n_steps`` is at least the number of
+    ``states``, which are counted if it isn't given.  ``with_lse=False`` skips the
+    log-sum-exp (an exponential per movie and step), which retrieval does not need.
     """
-    base = spread(states.select("user_id", "step", "observed_action_id", F.col("rating").cast("double"), "s"))
-    parts = [base.mapInPandas(_score_fn(b, k, with_lse=with_lse), SCORE_SCHEMA) for b in catalogue.blocks]
-    if len(parts) == 1:
-        return parts[0]
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
-    pairs = F.arrays_zip(F.col("top_logits").alias("l"), F.col("top_ids").alias("m"))
-    g = merged.select("*", F.explode_outer(pairs).alias("c")).groupBy("user_id", "step", "observed_action_id").agg(
-        F.array_sort(F.collect_list(F.struct((-F.col("c.l")).alias("k"), F.col("c.m").alias("m"))))
-        .alias("_c"), F.max("lse").alias("_mx"), F.collect_list("lse").alias("_l"),
+    blocks, n_blocks = catalogue_blocks(vectors, block_movies)
+    steps, score = states.select("user_id", "step", "observed_action_id", F.col("rating").cast("double").alias("rating"), "s"), _score_chunk(k, with_lse)
+    if n_blocks == 1:
+        catalogue = states.sparkSession.sparkContext.broadcast(blocks.toPandas())
+        return spread(steps).mapInPandas(lambda batches: (score(rows, catalogue.value) for rows in batches), SCORE_SCHEMA)
+    chunks = max(1, -(-(states.count() if n_steps is None else n_steps) // CHUNK_STEPS))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    steps = steps.select("*", F.pmod(F.xxhash64("user_id", "step"), F.lit(chunks)).cast("int").alias("chunk"), every(n_blocks).alias("block"))
+    merged = steps.groupBy("chunk", "block").cogroup(blocks.select("*", every(chunks).alias("chunk")).groupBy("chunk", "block")) \
+        .applyInPandas(score, SCORE_SCHEMA)
+    best = F.zip_with("top_logits", "top_ids", lambda logit, movie: F.struct((-logit).alias("k"), movie.alias("m")))
+    g = merged.groupBy("user_id", "step", "observed_action_id").agg(
+        F.array_sort(F.flatten(F.collect_list(best))).alias("_c"), F.max("lse").alias("_mx"), F.collect_list("lse").alias("_l"),
         F.max("obs_logit").alias("obs_logit"), F.max("rating").alias("rating"))
-    top = F.slice(F.filter(F.col("_c"), lambda c: c["m"].isNotNull()), 1, k)
+    top = F.slice("_c", 1, k)
     lse = F.col("_mx") + F.log(F.aggregate(F.col("_l"), F.lit(0.0), lambda a, x: a + F.exp(x - F.col("_mx"))))
     return g.select("user_id", "step", "observed_action_id", "rating", F.transform(top, lambda c: c["m"]).alias("top_ids"),
                     F.transform(top, lambda c: -c["k"]).alias("top_logits"), lse.alias("lse"), "obs_logit")
