@@ -138,3 +138,35 @@ def suffix_sums(df: DataFrame, key: str, position: str, value: str, out: str,
             .join(offsets, [key, "_block"], "left")
             .withColumn(out, F.col("_in") + F.coalesce(F.col("_after"), F.lit(0.0)))
             .drop("_block", "_in", "_after"))
+
+
+def _discounted(df: DataFrame, window, gamma: float, out: str, longest: int) -> DataFrame:
+    """Add to ``out`` the later values in the window, times ``gamma`` to the power of their distance.
+
+    Each pass doubles the distance that the sums cover, until a further value
+    wouldn't change a double or ``longest`` rows are covered.
+    """
+    reach = 1
+    while reach < longest and gamma**reach > 1e-18:
+        df = df.withColumn(out, F.col(out) + F.lit(gamma**reach) * F.coalesce(F.lead(out, reach).over(window), F.lit(0.0)))
+        reach *= 2
+    return df
+
+
+def discounted_suffix_sums(df: DataFrame, key: str, position: str, value: str, out: str, gamma: float,
+                           block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Add ``out``: ``G`` of each row, where ``G = value + gamma * G`` of the next row of its key, for ``0 < gamma < 1``.
+
+    Positions have no gaps; a null value counts as 0.  Sums run inside blocks of
+    ``block_rows`` positions.  The sums at the start of all blocks, one row each,
+    are discounted in the same way and carried back into the block before.
+    """
+    blocked = df.withColumn("_block", F.floor((F.col(position) - 1) / block_rows).cast("long")) \
+        .withColumn(out, F.coalesce(F.col(value).cast("double"), F.lit(0.0)))
+    summed = _discounted(blocked, Window.partitionBy(key, "_block").orderBy(position), gamma, out, block_rows)
+    starts = summed.where((F.col(position) - 1) % block_rows == 0).where("_block > 0").select(key, "_block", F.col(out).alias("_carry"))
+    carried = _discounted(starts, Window.partitionBy(key).orderBy("_block"), gamma**block_rows, "_carry", 1 << 40)
+    # Few keys have a second block, so this side is small.
+    return (summed.join(carried.withColumn("_block", F.col("_block") - 1), [key, "_block"], "left")
+            .withColumn(out, F.col(out) + F.coalesce(F.pow(F.lit(gamma), (F.col("_block") + 1) * block_rows - F.col(position) + 1) * F.col("_carry"), F.lit(0.0)))
+            .drop("_block", "_carry"))
