@@ -128,4 +128,12 @@ JOBS = {
     "rank_diverse": learning.rank_diverse,
     "score_towers": learning.score_towers,
     "train_ranking_bandit": learning.train_ranking_bandit,
+    "build_movie_features": preparation.build_movie_features,
+    "invert_vocab_lookup": preparation.invert_vocab_lookup,
+    "pool_repeated_features": preparation.pool_repeated_features,
+    "recommend_unseen_movies": ranking.recommend_unseen_movies,
+    "compare_policies_offline": bandits.compare_policies_offline,
+    "train_policy_from_ratings": bandits.train_policy_from_ratings,
+    "append_trajectory_log": streams.append_trajectory_log,
+    "retrain_from_feedback": streams.retrain_from_feedback,
 }

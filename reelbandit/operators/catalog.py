@@ -106,6 +106,24 @@ def tag_relevance_features(movies: DataFrame, tags: DataFrame, relevance: DataFr
         .select("movie_id", F.coalesce(F.col("_r"), F.lit(0.0)).alias("tag_relevance"))
 
 
+def movie_features(movies: DataFrame, tags: DataFrame, relevance: DataFrame, side_labels: DataFrame) -> DataFrame:
+    """One row per movie: year, genres, labels of its side data by kind, and its tags by descending relevance.
+
+    ``side_labels`` has ``movie_id, kind, labels``.  Tags with one text, case and
+    outer white space aside, count once, with their largest relevance.
+    """
+    texts = tags.select("tag_id", F.lower(text.strip(F.col("tag"))).alias("tag"))
+    scored = relevance.join(checked_broadcast(texts), "tag_id").groupBy("movie_id", "tag").agg(F.max("relevance").alias("relevance"))
+    tagged = scored.groupBy("movie_id").agg(
+        F.array_sort(F.collect_list(F.struct((-F.col("relevance")).alias("order"), "tag", "relevance"))).alias("_tags"))
+    kinds = {"genre": "kg_genres", "topic": "topics", "cast": "cast_names"}
+    side = side_labels.groupBy("movie_id").agg(*[F.max(F.when(F.col("kind") == k, F.col("labels"))).alias(out) for k, out in kinds.items()])
+    listed = lambda values, of: F.coalesce(values, F.array().cast(f"array<{of}>"))
+    return parse_movie_attributes(movies).join(side, "movie_id", "left").join(tagged, "movie_id", "left").select(
+        "movie_id", "year", "genres", *[listed(F.col(out), "string").alias(out) for out in kinds.values()],
+        listed(F.col("_tags.tag"), "string").alias("tags"), listed(F.col("_tags.relevance"), "double").alias("relevances"))
+
+
 def decode_occupations(viewers: DataFrame) -> DataFrame:
     """Occupation code to text label; unknown codes pass through as decimal text."""
     return viewers.select("user_id", text.decode_code(F.col("occupation"), text.OCCUPATION_LABELS)

@@ -80,6 +80,17 @@ class Factorization:
         return joined.select("user_id", "movie_id", reward.alias("reward"), (reward > 0.5).alias("binary"))
 
 
+def recommend_unseen(factors: Factorization, k: int = 10) -> DataFrame:
+    """The ``k`` movies with the highest reconstructed rating among those that a viewer hasn't rated, ranked."""
+    from reelbandit.operators import softmax as sm
+
+    seen = factors.matrix.groupBy("user_id").agg(F.collect_list("movie_id").alias("skip"))
+    viewers = factors.viewer_factors().join(seen, "user_id").select(
+        "user_id", F.lit(0).alias("step"), F.lit(-1).cast("long").alias("observed_action_id"), F.lit(None).cast("double").alias("rating"), F.col("p").alias("s"), "skip")
+    ranked = sm.retrieve(sm.score_steps(viewers, factors.movie_factors, k, with_lse=False))
+    return ranked.where(F.col("score") > float("-inf")).select("user_id", "rank", "movie_id", "score")
+
+
 def candidate_pairs(slates: DataFrame) -> DataFrame:
     return slates.select("user_id", F.explode("candidates").alias("movie_id")).distinct()
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelbandit.functions import text
 from reelbandit.operators import catalog, vocab
+from reelbandit.operators.joins import checked_broadcast
 
 
 def one_hot(idx: Column, size: int) -> Column:
@@ -43,3 +44,20 @@ def movie_arm_vectors(movies: DataFrame) -> DataFrame:
     return movies.select("movie_id", text.title_year(F.col("title")).alias("_y")).join(pooled, "movie_id") \
         .select("movie_id", F.concat(F.array((F.col("_y") / F.lit(2020.0)).cast("double")), F.col("title_vec"),
                                      F.col("genre_vec")).alias("arm"))
+
+
+def pool_repeated(timelines: DataFrame, vectors: DataFrame, history: int = 10, dims: int = 8) -> DataFrame:
+    """Single features of each viewer joined to the repeated ones, the vectors of the last ``history`` movies.
+
+    ``pooled`` is the single features followed by the mean of the repeated
+    vectors, ``expanded`` has one vector for each repetition, oldest first.  A
+    movie without a vector counts as zeros.
+    """
+    viewers = timelines.groupBy("user_id").agg(F.count("*").alias("_n"), F.avg("rating").alias("_mean"))
+    latest = timelines.join(viewers, "user_id").where(F.col("position") > F.col("_n") - history)
+    zeros = F.array_repeat(F.lit(0.0), dims)
+    rows = latest.join(checked_broadcast(vectors), "movie_id", "left").groupBy("user_id", "_n", "_mean").agg(
+        F.array_sort(F.collect_list(F.struct("position", F.coalesce("v", zeros).alias("v")))).alias("_latest"))
+    single, repeated = F.array(F.col("_n").cast("double"), F.col("_mean")), F.col("_latest.v")
+    total = lambda i: F.aggregate(repeated, F.lit(0.0), lambda total, v: total + v[i])
+    return rows.select("user_id", F.concat(single, F.array(*[total(i) / F.size(repeated) for i in range(dims)])).alias("pooled"), F.transform(repeated, lambda v: F.concat(single, v)).alias("expanded"))

@@ -42,6 +42,26 @@ def sufficient_stats(df: DataFrame, x: Column, r: Column, d: int, group: list[st
                       F.array(*[F.col(f"_x{i}") for i in range(d)]).alias("s_x"), "s_rr", "s_r")
 
 
+def gram_sums(df: DataFrame, x: str, r: str, d: int) -> DataFrame:
+    """The row ``n, s_a, s_b, s_rr`` of :func:`sufficient_stats` for wide vectors, as matrix products in each task."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((d + 1, d + 1))
+        n = 0
+        for pdf in batches:
+            z = np.column_stack((np.array(pdf[x].tolist(), dtype=float).reshape(len(pdf), d), pdf[r].to_numpy(float)))
+            total += z.T @ z
+            n += len(pdf)
+        yield pd.DataFrame({"n": [n], "sums": [total.ravel()]})
+
+    parts = df.select(x, r).mapInPandas(run, "n long, sums array<double>")
+    places = parts.select("n", F.posexplode("sums").alias("i", "v")).groupBy("i").agg(F.sum("v").alias("v"), F.sum("n").alias("n"))
+    row = places.agg(F.max("n").alias("n"), F.transform(F.array_sort(F.collect_list(F.struct("i", "v"))), lambda s: s["v"]).alias("sums"))
+    at = lambda i, j: F.get("sums", F.lit(i * (d + 1) + j))
+    return row.select(F.coalesce("n", F.lit(0)).alias("n"),
+                      F.flatten(F.transform(F.sequence(F.lit(0), F.lit(d - 1)), lambda i: F.slice("sums", i * (d + 1) + 1, d))).alias("s_a"),
+                      F.slice("sums", d * (d + 1) + 1, d).alias("s_b"), at(d, d).alias("s_rr"))
+
+
 def _solve_batches(d: int, lam: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         eye = np.eye(d)

@@ -68,39 +68,30 @@ def film_entities(links: DataFrame, triples: DataFrame, labels: DataFrame) -> Da
     return linked.join(is_film, "entity", "left_semi")
 
 
-def side_feature_rows(links: DataFrame, triples: DataFrame, kind: str) -> DataFrame:
-    """Distinct ``(movie_id, object, label)`` rows of one kind for film entities."""
+def side_feature_rows(links: DataFrame, triples: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """Distinct ``(movie_id, kind, object, label)`` rows of the given kinds for film entities."""
     labels = english_labels(triples)
     films = film_entities(links, triples, labels)
-    objs = triples.where(F.col("predicate") == KIND_PREDICATES[kind]).select(
-        F.col("subject").alias("entity"), "object").distinct()
-    if kind == "cast":
+    kind = F.create_map(*[F.lit(x) for k in kinds for x in (KIND_PREDICATES[k], k)])[F.col("predicate")]
+    objs = triples.select(F.col("subject").alias("entity"), kind.alias("kind"), "object").where("kind is not null").distinct()
+    if "cast" in kinds:
         humans = classes_labelled(labels, "human")
         human_objs = (triples.where(F.col("predicate") == "P31")
                       .select(F.col("subject").alias("object"), F.col("object").alias("cls"))
-                      .join(checked_broadcast(humans), "cls").select("object").distinct())
-        objs = objs.join(human_objs, "object", "left_semi")
-    rows = films.join(objs, "entity").select("movie_id", "object").distinct()
-    return rows.join(labels.withColumnRenamed("entity", "object"), "object").select("movie_id", "object", "label")
+                      .join(checked_broadcast(humans), "cls").select("object", F.lit(True).alias("_human")).distinct())
+        objs = objs.join(human_objs, "object", "left").where((F.col("kind") != "cast") | F.col("_human")).drop("_human")
+    rows = films.join(objs, "entity").select("movie_id", "kind", "object").distinct()
+    return rows.join(labels.withColumnRenamed("entity", "object"), "object").select("movie_id", "kind", "object", "label")
 
 
-def collect_labels(rows: DataFrame) -> DataFrame:
-    """Per movie: labels sorted by label then object id, one per distinct object."""
-    return rows.groupBy("movie_id").agg(
+def extract_side_features(links: DataFrame, triples: DataFrame, kinds: tuple[str, ...] = ("genre", "topic", "cast")) -> DataFrame:
+    """Per movie and kind: labels sorted by label then object id, one per distinct object."""
+    return side_feature_rows(links, triples, kinds).groupBy("movie_id", "kind").agg(
         F.array_sort(F.collect_set(F.struct("label", "object"))).alias("_l")
-    ).select("movie_id", F.transform("_l", lambda s: s["label"]).alias("labels"), F.size("_l").cast("int").alias("n"))
-
-
-def extract_side_features(links: DataFrame, triples: DataFrame, kinds=("genre", "topic", "cast")) -> DataFrame:
-    out = None
-    for kind in kinds:
-        part = collect_labels(side_feature_rows(links, triples, kind)).select(
-            "movie_id", F.lit(kind).alias("kind"), "labels")
-        out = part if out is None else out.unionByName(part)
-    return out
+    ).select("movie_id", "kind", F.transform("_l", lambda s: s["label"]).alias("labels"))
 
 
 def collect_side_features(links: DataFrame, triples: DataFrame) -> DataFrame:
     """Each movie's cast names (one per distinct person, by label then id) and cast size."""
-    rows = side_feature_rows(links, triples, "cast")
-    return collect_labels(rows).select("movie_id", F.col("labels").alias("names"), F.col("n").alias("n_cast"))
+    return extract_side_features(links, triples, ("cast",)).select(
+        "movie_id", F.col("labels").alias("names"), F.size("labels").cast("int").alias("n_cast"))

@@ -159,6 +159,9 @@ def _score_chunk(k: int, with_lse: bool):
                 mx = logits.max(axis=1)
                 lse[part] = mx + np.log(np.exp(logits - mx[:, None]).sum(axis=1))
             obs_logit[part][known[part]] = logits[known[part], at[part][known[part]]]
+            if "skip" in steps:
+                for row, movies in enumerate(steps["skip"].iloc[part]):
+                    logits[row, np.flatnonzero(np.isin(ids, movies))] = -np.inf
             top = _top_k(logits, k)
             top_ids += ids[top].tolist()
             top_logits += np.take_along_axis(logits, top, axis=1).tolist()
@@ -197,9 +200,11 @@ def score_steps(states: DataFrame, vectors: DataFrame, k: int = 10, with_lse: bo
     steps nor movies have to fit in memory.  ``n_steps`` is at least the number of
     ``states``, which are counted if it isn't given.  ``with_lse=False`` skips the
     log-sum-exp (an exponential per movie and step), which retrieval does not need.
+    Movies in a step's array ``skip``, if there is one, get the logit ``-inf``.
     """
     blocks, n_blocks = catalogue_blocks(vectors, block_movies)
-    steps, score = states.select("user_id", "step", "observed_action_id", F.col("rating").cast("double").alias("rating"), "s"), _score_chunk(k, with_lse)
+    steps, score = states.select("user_id", "step", "observed_action_id", F.col("rating").cast("double").alias("rating"), "s",
+                                 *[c for c in states.columns if c == "skip"]), _score_chunk(k, with_lse)
     if n_blocks == 1:
         catalogue = states.sparkSession.sparkContext.broadcast(blocks.toPandas())
         return spread(steps).mapInPandas(lambda batches: (score(rows, catalogue.value) for rows in batches), SCORE_SCHEMA)

@@ -190,6 +190,34 @@ def batch_predict(spark: SparkSession, data_dir: str, alpha: float = 10.0) -> Da
     return pol.linucb(req, arms, alpha)
 
 
+def compare_policies_offline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average reward that each exploration policy would earn, estimated from later logged decisions."""
+    train, evaluation = _train_eval(spark, data_dir)
+    arms = pol.LinearArms(lin.fit_per_action(train))
+    scored = arms.score(evaluation.select("context", "reward", F.col("action").cast("int").alias("action")), "context")
+    return pol.expected_rewards(scored, pol.action_probabilities(F.col("action"), len(arms.theta)))
+
+
+def train_policy_from_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None, lam: float = 1.0) -> DataFrame:
+    """Ratings as single-step bandit decisions, the per-arm reward model fitted on them and its error on later ratings.
+
+    The decisions go to ``out_dir/trajectories`` and the model to a new version of ``out_dir/policy``.
+    """
+    from reelbandit.plans import preparation
+
+    out_dir = out_dir or shared_dir(spark, "ratings_policy")
+    preparation.rated_trajectories(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/trajectories")
+    decisions = spark.read.parquet(f"{out_dir}/trajectories").withColumn("x", F.concat(F.array(F.lit(1.0)), "context", "arm"))
+    first = decisions.select(F.size("x")).first()
+    d = first[0] if first else 1
+    early = F.timestamp_seconds("ts") < F.to_timestamp(F.lit(SPLIT_TS))
+    store = VersionedTable(spark, f"{out_dir}/policy")
+    model = store.read(store.save(lin.solve_ridge(lin.gram_sums(decisions.where(early), "x", "reward", d).where("n > 0"), d, lam))).first()
+    theta = F.lit(list(model["theta"]) if model else [0.0] * d)
+    error = decisions.where(~early).agg(F.count("*").alias("n_eval"), F.avg(F.pow(dot(theta, F.col("x")) - F.col("reward"), 2)).alias("mse"))
+    return error.select(F.lit(model["n"] if model else 0).cast("long").alias("n_train"), "n_eval", F.coalesce("mse", F.lit(0.0)).alias("mse"))
+
+
 def policy_thompson(spark: SparkSession, data_dir: str, alpha: float = 10.0) -> DataFrame:
     arms, req = _arms_and_requests(spark, data_dir)
     return pol.thompson(req, arms, alpha, SEED)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelbandit.operators import catalog, examples as ex, features as ft, ratings as rt, side_features as sf, vocab
+from reelbandit.operators import (catalog, examples as ex, features as ft, ratings as rt, side_features as sf, softmax as sm,
+                                  vocab)
 from reelbandit.operators.joins import checked_broadcast
 from reelbandit.session import shared_dir
 from reelbandit.sources import Tables
@@ -173,6 +174,22 @@ def vocab_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
         "user_id", "idx")
 
 
+def invert_vocab_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rated movies as vocabulary indices, and the movie ids that a serving model reads back from these."""
+    t = Tables(spark, data_dir)
+    voc = vocab.movie_id_vocabulary(t.movies).cache()
+    rated = t.ratings.select("movie_id").distinct()
+    encoded = vocab.vocab_lookup(rated, F.col("movie_id").cast("string"), voc, "movie_id")
+    decoded = vocab.index_to_token(encoded, "idx", voc, "movie_id")
+    return decoded.select("movie_id", "idx", F.coalesce(F.col("token").try_cast("long"), F.lit(-1)).alias("decoded"))
+
+
+def pool_repeated_features(spark: SparkSession, data_dir: str, history: int = 10) -> DataFrame:
+    """Each viewer's number of ratings and mean rating, followed by the vectors of the latest movies: their mean, and one by one."""
+    t = Tables(spark, data_dir)
+    return ft.pool_repeated(rt.user_timelines(t.ratings), sm.movie_vectors(t.tag_relevance), history)
+
+
 def decode_occupations(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.decode_occupations(Tables(spark, data_dir).viewers)
 
@@ -216,6 +233,15 @@ def extract_side_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return sf.extract_side_features(t.movie_links, t.kg_triples)
 
 
+def build_movie_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return the feature table of the catalogue, for models that must handle rarely rated movies."""
+    t = Tables(spark, data_dir)
+    out_dir = out_dir or shared_dir(spark, "movie_features")
+    catalog.movie_features(t.movies, t.tags, t.tag_relevance, sf.extract_side_features(t.movie_links, t.kg_triples)) \
+        .write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def collect_side_features(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return sf.collect_side_features(t.movie_links, t.kg_triples)
@@ -238,8 +264,15 @@ def logged_trajectories(spark: SparkSession, data_dir: str, scheme: str = "plain
     rated is the chosen arm, the rating shaped by ``scheme`` (plain, scaled
     or binary) is the reward, the action index is 0 and the discount 0.
     """
-    t = Tables(spark, data_dir)
-    feats = _assembled_with_rating(t)
+    return _as_trajectories(_assembled_with_rating(Tables(spark, data_dir)), scheme)
+
+
+def rated_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`logged_trajectories` of the rows that hold a rating."""
+    return _as_trajectories(_assembled_with_rating(Tables(spark, data_dir)).where("rating is not null"), "plain")
+
+
+def _as_trajectories(feats: DataFrame, scheme: str) -> DataFrame:
     shaped = rt.reward_column(scheme)
     return feats.select("user_id", "movie_id", "ts", "context", "arm", F.lit(0).cast("long").alias("action"),
                         shaped.alias("reward"), F.lit(0).cast("long").alias("step_type"),

@@ -90,6 +90,11 @@ def impute_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
     return _factorization(spark, data_dir).impute(fz.candidate_pairs(slates))
 
 
+def recommend_unseen_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Every viewer's best unrated movies by their reconstructed rating."""
+    return fz.recommend_unseen(_factorization(spark, data_dir), k)
+
+
 def _truth(spark: SparkSession, data_dir: str) -> DataFrame:
     slates = Tables(spark, data_dir).slate_log
     imputed = _factorization(spark, data_dir).impute(fz.candidate_pairs(slates))

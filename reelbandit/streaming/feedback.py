@@ -123,6 +123,33 @@ def log_prediction_trajectories(spark: SparkSession, data_dir: str, out_dir: str
         F.lit(0).cast("long").alias("step_type"), F.lit(2).cast("long").alias("next_step_type"), F.lit(0.0).alias("discount"))
 
 
+class NestedLog:
+    """Stored trajectories in the nested format of the training log, one folder for each load.
+
+    Every column but the key is an array with one element for each decision, and
+    vectors are wrapped in a struct.
+    """
+
+    SCHEMA = ("message_id string, position int, step_type array<bigint>, observation array<struct<observation_batch:array<double>>>, "
+              "action array<bigint>, policy_info array<double>, next_step_type array<bigint>, reward array<double>, discount array<double>")
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def read(self) -> DataFrame:
+        schema = f"{self.SCHEMA}, load bigint"
+        return self.spark.read.schema(schema).parquet(self.path) if path_exists(self.spark, self.path) else self.spark.createDataFrame([], schema)
+
+    def append(self, trajectories: DataFrame, load: int) -> None:
+        """Add the single-step trajectories that no other load holds; a load that comes again replaces itself."""
+        stored = self.read().where(F.col("load") != load).select("message_id", "position")
+        one = lambda name: F.array(F.col(name)).alias(name)
+        trajectories.join(stored, ["message_id", "position"], "left_anti").select(
+            "message_id", "position", one("step_type"), F.array(F.struct(F.col("observation").alias("observation_batch"))).alias("observation"),
+            one("action"), F.array().cast("array<double>").alias("policy_info"), one("next_step_type"), one("reward"), one("discount"),
+        ).write.mode("overwrite").parquet(f"{self.path}/load={load}")
+
+
 def _latest_reward(pairs: DataFrame) -> DataFrame:
     best = F.max_by(F.struct(*[c for c in pairs.columns if c not in ("message_id", "position")]), F.struct("feedback_ts", "feedback_id"))
     return pairs.where(F.col("reward").isNotNull()).groupBy("message_id", "position").agg(best.alias("b")) \
