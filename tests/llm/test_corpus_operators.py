@@ -285,3 +285,14 @@ def test_pipeline_stages_take_effect(spark, tmp_path):
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, str(tmp_path)).columns == docs.columns
+
+
+def test_pipeline_leaves_other_columns_alone(spark, tmp_path):
+    names = ["n_words", "n_symbols", "_words", "_row", "email", "identifier", "ip", "card", "phone", "is_first", "fingerprint", "gram", "Text 2", "column 3"]
+    table = spark.createDataFrame([(i, t, *(f"{i} {c}" for c in names)) for i, t in TEXTS], ", ".join(f"`{c}` string" for c in ["doc_id", "text", *names]))
+    docs = table.withColumn("doc_id", F.col("doc_id").cast("long"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.materialize(stage(spark, docs, str(tmp_path)))
+        assert docs.columns == table.columns, name
+    kept = docs.collect()
+    assert {1, 3, 4} <= {r.doc_id for r in kept} and all(r[c] == f"{r.doc_id} {c}" for r in kept for c in names)
