@@ -16,6 +16,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -53,8 +54,8 @@ class WordClasses(dict):
     def __missing__(self, word: bytes) -> int:
         return 1 + FREQUENT_WORDS + zlib.crc32(word[-2:]) % ENDINGS
 
-    def of(self, text: bytes) -> list[int]:
-        return [self[w] for w in text.lower().split()]
+    def of(self, words: list[bytes]) -> list[int]:
+        return [self[w] for w in words]
 
 
 @dataclass
@@ -70,6 +71,11 @@ class WindowNetwork:
     def hidden(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return np.tanh(self.left[left] + self.right[right])
 
+    @cached_property
+    def hidden_of_pairs(self) -> np.ndarray:
+        """:meth:`hidden` of every left and right class."""
+        return self.hidden(*np.divmod(np.arange(CLASSES**2), CLASSES))
+
     def log_normalisers(self) -> np.ndarray:
         """For each left and right class, the logarithm of the summed exponentials over the middle classes."""
         every = np.arange(CLASSES)
@@ -109,7 +115,7 @@ def count_windows(docs: DataFrame, classes: WordClasses, text: str = "text") ->
         parts, size = [], 0
         for batch in batches:
             for value in batch.column(0).cast(pa.binary()):
-                c = np.array([0, *classes.of(value.as_py() or b""), 0], np.int64)
+                c = np.array([0, *classes.of((value.as_py() or b"").lower().split()), 0], np.int64)
                 parts.append((c[:-2] * CLASSES + c[2:]) * CLASSES + c[1:-1])
                 size += len(c)
                 if size >= COUNTED_WORDS:
@@ -183,19 +189,24 @@ def score_texts(docs: DataFrame, network: WindowNetwork, text: str = "text") ->
         import xxhash
 
         net, normalisers = model.value
-        classes = [net.classes.of(t) for t in texts]
-        rare = [Counter(w for w, x in zip(t.lower().split(), of_text) if x > FREQUENT_WORDS) for t, of_text in zip(texts, classes)]
-        hashes = [np.array([xxhash.xxh64_intdigest(w, 42) for w in words], np.uint64).view(np.int64) for words in rare]  # as Spark's xxhash64
-        c = np.array([0] + [x for of_text in classes for x in (*of_text, 0)], np.int64)
+        words = [t.lower().split() for t in texts]
+        classes = [net.classes.of(of_text) for of_text in words]
+        rare = [Counter([w for w, x in zip(*pair) if x > FREQUENT_WORDS]) for pair in zip(words, classes)]
+        hashes = [np.array([xxhash.xxh64_intdigest(w, 42) for w in n], np.uint64).view(np.int64) for n in rare]  # as Spark's xxhash64
+        flat = [0]
+        for of_text in classes:
+            flat += of_text
+            flat.append(0)
+        c = np.array(flat, np.int64)
         sums = np.zeros(len(c) - 2)
         for at in range(0, len(sums), 1 << 16):
             left, middle, right = (c[at + i:at + i + min(1 << 16, len(sums) - at)] for i in range(3))
-            sums[at:at + len(left)] = ((net.hidden(left, right) * net.middle[middle]).sum(axis=1) + net.bias[middle]
+            sums[at:at + len(left)] = (np.einsum("ij,ij->i", net.hidden_of_pairs[left * CLASSES + right], net.middle[middle]) + net.bias[middle]
                                        - normalisers[left, right] + net.classes.unseen[middle])
         lengths = np.array([len(x) for x in classes])
         ends = np.cumsum(lengths + 1) - 1
         before = np.concatenate(([0.0], np.cumsum(sums)))
-        return [lengths.tolist(), (before[ends] - before[ends - lengths]).tolist(), hashes, [list(words.values()) for words in rare]]
+        return [lengths.tolist(), (before[ends] - before[ends - lengths]).tolist(), hashes, [list(n.values()) for n in rare]]
 
     rows = materialize(add_columns(docs.withColumn("_row", F.monotonically_increasing_id()), text,
                                    "n_words bigint, log_likelihood double, _hashes array<bigint>, _times array<int>", compute).drop(text))
