@@ -14,20 +14,22 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from reelbandit.operators.joins import checked_broadcast
 from reelbandit.operators.ordinal import global_ordinal
+from reelbandit.session import materialize
 
 
 class Factorization:
     """Rank-``k`` truncated SVD of a ``(user_id, movie_id, rating)`` matrix."""
 
     def __init__(self, matrix: DataFrame, rank: int = 8):
-        from pyspark.mllib.linalg import Vectors
+        from pyspark.mllib.linalg import VectorUDT
         from pyspark.mllib.linalg.distributed import RowMatrix
-        from pyspark import StorageLevel
 
         spark = matrix.sparkSession
         self.rank = rank
@@ -36,12 +38,14 @@ class Factorization:
         self.n_movies = movie_index.count()
         cells = matrix.join(checked_broadcast(movie_index), "movie_id")
         rows = cells.groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("_j", "rating"))).alias("_r"))
-        n = self.n_movies
-        vectors = rows.select("_r").rdd.map(
-            lambda r: Vectors.sparse(n, [e[0] for e in r[0]], [e[1] for e in r[0]]))
-        vectors.persist(StorageLevel.MEMORY_AND_DISK)
+        # The struct in which Spark stores a sparse vector: read back as vectors, the rows never pass through Python.
+        stored = materialize(rows.select(F.struct(
+            F.lit(0).cast("byte").alias("type"), F.lit(self.n_movies).alias("size"), F.col("_r._j").alias("indices"),
+            F.col("_r.rating").cast("array<double>").alias("values")).alias("row")))
+        vectors = spark.read.schema(StructType([StructField("row", VectorUDT())])).parquet(*stored.inputFiles()) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            svd = RowMatrix(vectors, numCols=n).computeSVD(rank, computeU=False, rCond=1e-9)
+            svd = RowMatrix(vectors, numCols=self.n_movies).computeSVD(rank, computeU=False, rCond=1e-9)
             s = [float(v) for v in svd.s.toArray()]
             v = svd.V.toArray()
         finally:

@@ -13,6 +13,7 @@ from reelbandit.sources import Tables
 from reelbandit.sources.sinks import VersionedTable, count_files, write_csv
 
 SEED = 0
+EXAMPLES_PER_FILE = 1_000_000
 
 
 def filter_min_rating(spark: SparkSession, data_dir: str, min_rating: float | None = 4.0) -> DataFrame:
@@ -110,13 +111,16 @@ def build_examples_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.build_training_examples(t.ratings, t.movies, t.viewers, seed=SEED)
 
 
-def write_examples(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_train: int = 8,
-                   n_val: int = 2) -> str:
+def write_examples(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_train: int | None = None,
+                   n_val: int | None = None) -> str:
     """Write examples as Parquet shards partitioned by split, plus vocabularies and a report.
 
-    Each split is written as at most ``n_train`` / ``n_val`` files.
+    Each split is written as at most ``n_train`` / ``n_val`` files: by default 8 and 2,
+    and more for tables of more than 8 million ratings.
     """
     t = Tables(spark, data_dir)
+    n_train = n_train or max(8, t.ratings.count() // EXAMPLES_PER_FILE)
+    n_val = n_val or max(2, n_train // 8)
     out_dir = out_dir or shared_dir(spark, "build_training_examples")
     examples = build_examples_table(spark, data_dir)
     shard = F.when(F.col("split") == "train", F.pmod(F.xxhash64("user_id", "position"), F.lit(n_train))) \
