@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbandit.llm.batches import add_columns
@@ -126,9 +126,20 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "do
                 .mapInArrow(_extend, "_row bigint, found array<int>"))
     removed = extended.groupBy("_row").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("found")))).alias("removed_lines"))
     kept = [c for c in docs.columns if c not in ("removed_lines", "_row")]
-    left = F.array_join(F.filter(F.split(F.col(text), "\n"), lambda line, i: ~F.array_contains("removed_lines", i)), "\n")
     return (rows.select("_row", *kept).join(removed, "_row", "left")
-            .withColumn(text, F.when(F.col("removed_lines").isNull(), F.col(text)).otherwise(left)).select(*kept, "removed_lines"))
+            .withColumn(text, F.when(F.col("removed_lines").isNull(), F.col(text)).otherwise(
+                _without_lines(F.split(F.col(text), "\n"), F.col("removed_lines")))).select(*kept, "removed_lines"))
+
+
+def _without_lines(lines: Column, removed: Column) -> Column:
+    """The text of ``lines`` without those at the ascending places ``removed``, from the stretches between them."""
+    def stretches(t: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(t["ends"]) - 1), lambda i: F.slice(
+            t["lines"], F.get(t["ends"], i - 1) + 2, F.get(t["ends"], i) - F.get(t["ends"], i - 1) - 1))
+
+    # As the element of an array, the split text is computed once instead of once for each stretch.
+    whole = F.array(F.struct(lines.alias("lines"), F.concat(F.array(F.lit(-1)), removed, F.array(F.size(lines))).alias("ends")))
+    return F.get(F.transform(whole, lambda t: F.array_join(F.flatten(stretches(t)), "\n")), F.lit(0))
 
 
 def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
