@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from reelbandit.session import delete_at_exit, materialize, shared_dir, ship_package
 
 BLOCK_CAPTURES = 1000
+TASK_CAPTURES = 4000
 CAPTURE_DATE = "2024-01-01T00:00:00Z"
 CAPTURE = "key string, archive string, offset bigint, length bigint"
 DIRECTORY = "first_key string, last_key string, file string, offset bigint, length bigint"
@@ -190,7 +191,9 @@ def read_captures(index: CaptureIndex, keys: DataFrame, blocks: str, archives: s
         for file in opened.values():
             file.close()
 
-    ordered = keys.select("key").distinct().repartitionByRange("key").sortWithinPartitions("key")
+    # Keys are small, so that Spark would merge their partitions; the records behind them aren't.
+    tasks = max(1, -(-keys.count() // TASK_CAPTURES))
+    ordered = keys.select("key").distinct().repartitionByRange(tasks, "key").sortWithinPartitions("key")
     return ordered.mapInArrow(read, "key string, page_id bigint, record_type string, payload_digest string, "
                                     "payload_bytes bigint, refers_to bigint, payload binary")
 
