@@ -23,3 +23,14 @@ def test_a_cell_with_most_movies_is_scored_in_bounded_memory():
     for i in range(0, 2_000, 400):
         logits = matrix @ s[i]
         assert np.allclose(found["top_logits"][i], np.sort(logits)[::-1][:3])
+
+
+def test_sampled_probabilities_move_no_rows(spark, capsys):
+    states = spark.createDataFrame([(1, 2, 3, [1.0]), (1, 3, 9, [1.0])], "user_id long, step int, observed_action_id long, s array<double>")
+    vectors = spark.createDataFrame([(3, [2.0])], "movie_id long, v array<double>")
+    result = softmax.sampled_softmax_log_prob(states, vectors)
+    # The only movie is drawn every time, so all 21 logits are equal; movie 9 has no vector.
+    got = {r.step: r.log_prob for r in result.collect()}
+    assert abs(got[2] + np.log(21)) < 1e-12 and got[3] is None
+    result.explain()
+    assert "Exchange" not in capsys.readouterr().out
