@@ -35,9 +35,11 @@ def _activate(c: Column, act: str) -> Column:
 
 
 def dense(x: Column, layer: Layer, act: str) -> Column:
+    """One layer; ``x`` is bound to a variable, so that it is computed once and not for each of the outputs."""
     w, b = layer
-    return F.array(*[_activate(dot(x, F.array(*[F.lit(float(v)) for v in row])) + F.lit(float(bias)), act)
-                     for row, bias in zip(w, b)])
+    outputs = F.transform(F.array(x), lambda v: F.array(*[
+        _activate(dot(v, F.array(*[F.lit(float(weight)) for weight in row])) + F.lit(float(bias)), act) for row, bias in zip(w, b)]))
+    return F.get(outputs, F.lit(0))
 
 
 def tower(x: Column, layers: list[Layer], act: str = "relu", last_act: str | None = None) -> Column:
