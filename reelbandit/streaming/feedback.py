@@ -25,7 +25,11 @@ FEEDBACK = "feedback_id bigint, reward double, feedback_ts timestamp"
 
 
 class DayLog:
-    """Append-only table with one folder per micro-batch, and in it one per day of the column ``time``."""
+    """Append-only table with one folder per micro-batch, whose files hold ranges of days of the column ``time``.
+
+    Readers of some days skip the rest by the files' statistics, so the number of
+    files doesn't grow with the number of days.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str, time: str):
         self.spark, self.path, self.schema, self.key, self.time = spark, path, schema, key, time
@@ -44,7 +48,7 @@ class DayLog:
         rows = rows.dropDuplicates([self.key]).withColumn("day", F.coalesce(F.to_date(self.time), F.lit("1970-01-01").cast("date")))
         earlier = self.read().where((F.col("batch") < batch_id) & F.col("day").isin(_days(rows))).select(F.col(self.key).alias("_key"))
         new = rows.join(earlier, F.col(self.key).eqNullSafe(F.col("_key")), "left_anti")
-        change(new).write.mode("overwrite").partitionBy("day").parquet(f"{self.path}/batch={batch_id}")
+        change(new).repartitionByRange("day", "message_id").sortWithinPartitions("day").write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
         return self.read().where(F.col("batch") == batch_id)
 
 

@@ -26,3 +26,11 @@ def test_older_half_after_the_newer_equals_one_pass(spark, sf0001, tmp_path, job
     both = run(parts, "two_runs")
     assert len(newer) < len(both)
     assert both == run(sf0001, "one_run") == run(parts, "two_runs")
+
+
+def test_many_days_are_stored_in_few_files(spark, tmp_path):
+    log = feedback.DayLog(spark, str(tmp_path / "log"), feedback.DECISION, "message_id", "publish_ts")
+    rows = spark.range(90).selectExpr("string(id) message_id", "0 position", "timestamp'2020-01-01' + make_dt_interval(int(id)) publish_ts")
+    assert log.append(rows, 0).count() == 90
+    assert len(list((tmp_path / "log").rglob("*.parquet"))) <= 8
+    assert [r.message_id for r in log.read().where("day = '2020-01-31'").collect()] == ["30"]
