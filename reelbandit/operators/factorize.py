@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +34,7 @@ class Factorization:
         from pyspark.mllib.linalg.distributed import RowMatrix
 
         spark = matrix.sparkSession
+        matrix = materialize(matrix)  # read by every step below
         self.rank = rank
         movie_index = global_ordinal(matrix.select("movie_id").distinct(), ["movie_id"], out="_j") \
             .select("movie_id", (F.col("_j") - 1).cast("int").alias("_j"))
@@ -54,9 +57,10 @@ class Factorization:
         k = len(s)
         self.k = k
         # V is returned to the driver by MLlib; it is catalogue-sized (movies x k).
-        factor_rows = [(j, [float(x) for x in v[j, :k]]) for j in range(v.shape[0])]
-        factors = spark.createDataFrame(factor_rows, "_j int, v array<double>")
-        self.movie_factors = movie_index.join(factors, "_j").select("movie_id", "v")
+        n = v.shape[0]
+        rows = pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * k, pa.int32()), pa.array(np.ascontiguousarray(v[:, :k]).ravel()))
+        factors = spark.createDataFrame(pa.table({"_j": pa.array(np.arange(n), pa.int32()), "v": rows}), "_j int, v array<double>")
+        self.movie_factors = materialize(movie_index.join(factors, "_j").select("movie_id", "v"))
         sq = matrix.agg(F.sum(F.col("rating") * F.col("rating"))).first()[0] or 0.0
         self.frobenius_error = math.sqrt(max(0.0, float(sq) - sum(x * x for x in s)))
         self.matrix = matrix
