@@ -1,7 +1,9 @@
 """Split of examples by a seeded order."""
 
+from collections import Counter
+
 from reelbandit.functions.random import python_uniform
-from reelbandit.operators.examples import seeded_split
+from reelbandit.operators.examples import build_training_examples, seeded_split
 from reelbandit.session import stored_tables
 
 
@@ -11,3 +13,39 @@ def test_split_is_exact_and_stores_no_copy_of_the_rows(spark):
     first = sorted(range(1, 1006), key=lambda k: (python_uniform(5, k), k))[:904]  # half to even
     assert {r.k for r in rows if r.split == "train"} == set(first) and len(rows) == 1005
     assert stored_tables() == before
+
+
+def counted(df):
+    """``df`` and the number of its rows computed so far."""
+    read = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for rows in batches:
+            read.add(len(rows))
+            yield rows
+
+    return df.mapInPandas(count, df.schema), read
+
+
+def test_split_by_given_keys_computes_the_rows_once(spark):
+    keys = spark.range(1, 1006).withColumnRenamed("id", "k")
+    rows, read = counted(keys)
+    got = seeded_split(rows, ["k"], 0.9, 5, rows=keys).collect()
+    assert sum(r.split == "train" for r in got) == 904 and read.value == 1005
+
+
+def test_split_counts_repeated_movies_and_viewers(spark):
+    ratings = spark.createDataFrame([(u, m, 4.0, m) for u in range(30) for m in range(2 + u % 3)],
+                                    "user_id long, movie_id long, rating double, ts long")
+    movies = spark.createDataFrame([(m, f"Film {m} (1999)", "Drama") for m in (0, 1, 2, 2, 3)], "movie_id long, title string, genres string")
+    viewers = spark.createDataFrame([(u, "F", 25, 1, "1") for u in [*range(25), 1, 2, 2]],
+                                    "user_id long, gender string, age long, occupation int, zip_code string")
+    got = build_training_examples(ratings, movies, viewers).collect()
+    # Timelines of two rows give nothing; the film with id 2 is there twice.
+    expected = {(u, m + 1): (1 + (m == 2)) * {1: 2, 2: 3}.get(u, 1) for u in range(30) if u % 3 for m in range(1, 2 + u % 3)}
+    counts = Counter((r.user_id, r.position) for r in got)
+    assert counts == expected
+    order = sorted(counts.elements(), key=lambda k: (python_uniform(0, *k), k))
+    last = order[round(len(got) * 0.9) - 1]
+    assert all((r.split == "train") == ((python_uniform(0, r.user_id, r.position), (r.user_id, r.position)) <= (python_uniform(0, *last), last))
+               for r in got)
