@@ -3,7 +3,7 @@
 from collections import Counter
 
 from reelbandit.functions.random import python_uniform
-from reelbandit.operators.examples import build_training_examples, seeded_split
+from reelbandit.operators.examples import build_training_examples, seeded_split, shuffled_batches
 from reelbandit.session import stored_tables
 
 
@@ -49,3 +49,10 @@ def test_split_counts_repeated_movies_and_viewers(spark):
     last = order[round(len(got) * 0.9) - 1]
     assert all((r.split == "train") == ((python_uniform(0, r.user_id, r.position), (r.user_id, r.position)) <= (python_uniform(0, *last), last))
                for r in got)
+
+
+def test_an_epoch_computes_the_examples_once(spark):
+    examples, read = counted(spark.range(1000).selectExpr("id % 7 as user_id", "cast(id as int) as position"))
+    got = {(r.user_id, r.position): r.batch for r in shuffled_batches(examples, 8, 3, 5).collect()}
+    order = sorted(((i % 7, i) for i in range(1000)), key=lambda k: (python_uniform(5, 3, *k), k))
+    assert got == {k: i // 8 for i, k in enumerate(order)} and read.value == 1000
