@@ -56,3 +56,45 @@ def test_an_epoch_computes_the_examples_once(spark):
     got = {(r.user_id, r.position): r.batch for r in shuffled_batches(examples, 8, 3, 5).collect()}
     order = sorted(((i % 7, i) for i in range(1000)), key=lambda k: (python_uniform(5, 3, *k), k))
     assert got == {k: i // 8 for i, k in enumerate(order)} and read.value == 1000
+
+
+def test_long_and_short_timelines_look_back_alike(spark):
+    from pyspark.sql import functions as F
+
+    from reelbandit.operators.timelines import with_history
+
+    rows = [(u, m % 5, m // 2) for u, n in ((1, 23), (2, 4), (3, 1), (4, 11)) for m in range(n)]
+    df = spark.createDataFrame(rows, "k long, m long, t long")
+    attributes = spark.createDataFrame([(m, f"film {m}") for m in range(5)], "m long, name string")
+    of_key = spark.createDataFrame([(1, "a"), (2, "b")], "k long, extra string")
+    got = with_history(df, "k", ["t", "m"], 3, {"m": "m", "name": "name"}, df.groupBy("k").agg(F.count("*").alias("n")),
+                       attributes, "m", of_key, task_rows=10).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        timeline = sorted((t, m) for k, m, t in rows if k == r.k)
+        before = [m for _, m in timeline[max(0, r.position - 4):r.position - 1]]
+        assert (r.t, r.m) == timeline[r.position - 1] and r.prev_m == before and r.prev_name == [f"film {m}" for m in before]
+        assert r.extra == {1: "a", 2: "b"}.get(r.k)
+
+
+def test_examples_are_dealt_out_once_to_tasks_of_bounded_size(spark, monkeypatch):
+    from reelbandit.operators import timelines
+
+    monkeypatch.setattr(timelines, "TASK_ROWS", 40)
+    ratings = spark.createDataFrame([(u, m, 4.0, m) for u in range(60) for m in range(5)], "user_id long, movie_id long, rating double, ts long")
+    movies = spark.createDataFrame([(m, f"Film {m} (1999)", "Drama") for m in range(5)], "movie_id long, title string, genres string")
+    viewers = spark.createDataFrame([(u, "F", 25, 1, "1") for u in range(60)], "user_id long, gender string, age long, occupation int, zip_code string")
+    before = stored_tables()
+    examples = build_training_examples(ratings, movies, viewers)
+    assert examples.rdd.getNumPartitions() == 8 and examples.count() == 240  # 300 ratings
+    # Only the lengths of the timelines are stored, not the ratings.
+    (stored,) = [p for p in stored_tables() if p not in before]
+    assert spark.read.parquet(stored).columns == ["user_id", "n"]
+
+
+def test_places_of_long_keys(spark):
+    from reelbandit.operators.timelines import positions
+
+    sizes = spark.createDataFrame([(1, 7), (2, 1), (3, 3)], "k long, n long")
+    assert sorted((r.k, r.position) for r in positions(sizes, "n", block_rows=3).collect()) == \
+        [(k, p) for k, n in ((1, 7), (2, 1), (3, 3)) for p in range(1, n + 1)]
