@@ -80,12 +80,16 @@ class Factorization:
 
     def impute(self, pairs: DataFrame) -> DataFrame:
         """Reconstructed rating of each ``(user_id, movie_id)`` pair; 0 for unseen viewers or movies."""
-        from reelbandit.functions.vectors import dot
+        rewarded = self.with_rewards(pairs.join(self.viewer_factors(), "user_id", "left"))
+        return rewarded.select("user_id", "movie_id", "reward", (F.col("reward") > 0.5).alias("binary"))
 
-        joined = (pairs.join(self.viewer_factors(), "user_id", "left")
-                  .join(checked_broadcast(self.movie_factors), "movie_id", "left"))
-        reward = F.when(F.col("p").isNull() | F.col("v").isNull(), F.lit(0.0)).otherwise(dot(F.col("p"), F.col("v")))
-        return joined.select("user_id", "movie_id", reward.alias("reward"), (reward > 0.5).alias("binary"))
+    def with_rewards(self, rows: DataFrame) -> DataFrame:
+        """Add ``reward``, the reconstructed rating of ``movie_id`` by the viewer whose factors are in ``p``."""
+        product = F.lit(0.0)
+        for j in range(self.k):
+            product = product + F.col("p")[j] * F.col("v")[j]
+        reward = F.when(F.col("p").isNull() | F.col("v").isNull(), F.lit(0.0)).otherwise(product)
+        return rows.join(checked_broadcast(self.movie_factors), "movie_id", "left").withColumn("reward", reward).drop("p", "v")
 
 
 def recommend_unseen(factors: Factorization, k: int = 10) -> DataFrame:
@@ -103,12 +107,17 @@ def candidate_pairs(slates: DataFrame) -> DataFrame:
     return slates.select("user_id", F.explode("candidates").alias("movie_id")).distinct()
 
 
-def request_truth(slates: DataFrame, imputed: DataFrame) -> DataFrame:
-    """Slate rows with ``truth``: a map from each distinct candidate to its true reward."""
-    pairs = slates.select("request_id", "user_id", F.explode(F.array_distinct("candidates")).alias("movie_id"))
-    rewarded = pairs.join(imputed.select("user_id", "movie_id", "reward"), ["user_id", "movie_id"], "left")
+def request_truth(slates: DataFrame, factors: Factorization) -> DataFrame:
+    """Slate rows with ``truth``: a map from each distinct candidate to its imputed reward.
+
+    Requests meet their viewer's factors before their candidates become rows,
+    so these are only moved once, to be gathered by request.
+    """
+    requests = slates.select("request_id", "user_id", F.array_distinct("candidates").alias("_c")) \
+        .join(factors.viewer_factors(), "user_id", "left")
+    rewarded = factors.with_rewards(requests.select("request_id", "p", F.explode("_c").alias("movie_id")))
     truth = rewarded.groupBy("request_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("movie_id", F.coalesce(F.col("reward"), F.lit(0.0))))).alias("truth"))
+        F.map_from_entries(F.collect_list(F.struct("movie_id", "reward"))).alias("truth"))
     return slates.join(truth, "request_id", "left")
 
 
@@ -144,34 +153,38 @@ def slate_reward_error(truth_rows: DataFrame) -> DataFrame:
 
 
 def listwise_metrics(truth_rows: DataFrame) -> DataFrame:
-    """Mean NDCG, ListMLE loss and RMSE of logged slate scores against true rewards."""
+    """Mean NDCG, ListMLE loss and RMSE of logged slate scores against true rewards.
+
+    The slots and their two orders are columns of their own, so that each is computed once.
+    """
     slots = F.filter(
         F.transform(F.arrays_zip(F.col("slate").alias("m"), F.col("slate_scores").alias("s")),
                     lambda p, i: F.struct(i.alias("i"), p["s"].alias("s"),
                                           F.coalesce(F.try_element_at(F.col("truth"), p["m"]), F.lit(0.0)).alias("r"))),
         lambda e: e["s"].isNotNull())
-    by_score = F.array_sort(F.transform(slots, lambda e: F.struct((-e["s"]).alias("k"), e["i"].alias("i"),
-                                                                 e["r"].alias("r"))))
-    by_rel = F.array_sort(F.transform(slots, lambda e: F.struct((-e["r"]).alias("k"), e["i"].alias("i"),
-                                                               e["s"].alias("s"), e["r"].alias("r"))))
+    by_score = F.array_sort(F.transform("slots", lambda e: F.struct((-e["s"]).alias("k"), e["i"].alias("i"),
+                                                                   e["r"].alias("r"))))
+    by_rel = F.array_sort(F.transform("slots", lambda e: F.struct((-e["r"]).alias("k"), e["i"].alias("i"),
+                                                                 e["s"].alias("s"), e["r"].alias("r"))))
 
     def dcg(arr):
         return F.aggregate(F.transform(arr, lambda e, j: (F.pow(F.lit(2.0), e["r"]) - 1) / F.log2(j + 2)),
                            F.lit(0.0), lambda a, b: a + b)
 
-    dcg_v, idcg_v = dcg(by_score), dcg(by_rel)
-    ndcg = F.when(idcg_v == 0, F.lit(0.0)).otherwise(dcg_v / idcg_v)
-    scores_rel = F.transform(by_rel, lambda e: e["s"])
-    n = F.size(slots)
-
-    def lse_from(i):
-        tail = F.slice(scores_rel, i + 1, F.greatest(n - i, F.lit(1)))
-        mx = F.array_max(tail)
-        return mx + F.log(F.aggregate(tail, F.lit(0.0), lambda a, s: a + F.exp(s - mx)))
-
-    listmle = F.aggregate(F.transform(scores_rel, lambda s, i: lse_from(i) - s), F.lit(0.0), lambda a, b: a + b)
-    rmse = F.sqrt(F.aggregate(F.transform(slots, lambda e: F.pow(e["s"] - e["r"], 2)), F.lit(0.0),
-                              lambda a, b: a + b) / n)
-    per = truth_rows.select(n.alias("_n"), ndcg.alias("ndcg"), listmle.alias("listmle"), rmse.alias("rmse")) \
-        .where(F.col("_n") > 0)
-    return per.agg(F.avg("ndcg").alias("ndcg"), F.avg("listmle").alias("listmle"), F.avg("rmse").alias("rmse"))
+    def add_score(a, s):
+        # From the last place on: the log-sum-exp of the scores so far, and the loss of their places.
+        top = F.greatest(a["lse"], s)
+        lse = top + F.log(F.exp(a["lse"] - top) + F.exp(s - top))
+        return F.struct(lse.alias("lse"), (a["loss"] + lse - s).alias("loss"))
+
+    none = F.struct(F.lit(float("-inf")).alias("lse"), F.lit(0.0).alias("loss"))
+    listmle = F.aggregate(F.reverse(F.col("by_rel.s")), none, add_score, lambda a: a["loss"])
+    squares = F.aggregate(F.transform("slots", lambda e: F.pow(e["s"] - e["r"], 2)), F.lit(0.0), lambda a, b: a + b)
+    per = (truth_rows.select(slots.alias("slots"))
+           .select("slots", by_score.alias("by_score"), by_rel.alias("by_rel"))
+           .select(F.size("slots").alias("n"), dcg("by_score").alias("dcg"), dcg("by_rel").alias("idcg"),
+                   listmle.alias("listmle"), squares.alias("squares")))
+    ndcg = F.when(F.col("idcg") == 0, F.lit(0.0)).otherwise(F.try_divide("dcg", "idcg"))
+    metrics = {"ndcg": ndcg, "listmle": F.col("listmle"), "rmse": F.sqrt(F.try_divide("squares", "n"))}
+    # Requests without a scored slot don't count.
+    return per.agg(*[F.avg(F.when(F.col("n") > 0, value)).alias(name) for name, value in metrics.items()])

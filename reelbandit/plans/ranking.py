@@ -96,9 +96,7 @@ def recommend_unseen_movies(spark: SparkSession, data_dir: str, k: int = 10) ->
 
 
 def _truth(spark: SparkSession, data_dir: str) -> DataFrame:
-    slates = Tables(spark, data_dir).slate_log
-    imputed = _factorization(spark, data_dir).impute(fz.candidate_pairs(slates))
-    return fz.request_truth(slates, imputed)
+    return fz.request_truth(Tables(spark, data_dir).slate_log, _factorization(spark, data_dir))
 
 
 def regret(spark: SparkSession, data_dir: str) -> DataFrame:
